@@ -17,3 +17,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the cluster before a Python stage, only when it has too few partitions.
+
+    Large inputs already arrive as many file splits and pass unchanged; a
+    small table in one row group would otherwise run its whole Python stage
+    in a single task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

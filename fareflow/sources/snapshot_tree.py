@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from fareflow.functions import rank_price
 from fareflow.operators.grid import DEFAULT_SNAPSHOT_ROOT
+from fareflow.operators.sizing import spread
 from fareflow.schema import FILE_AUDIT_SCHEMA, HEADER_TO_FIELD, LOADED_SCHEMA, OFFER_FIELDS
 
 # Values read back as missing, besides the empty string.
@@ -177,19 +178,19 @@ def load_tree(files: DataFrame, root: str = DEFAULT_SNAPSHOT_ROOT) -> DataFrame:
     stops the scan, and no readable file gives an empty table with the schema.
     """
     scanned = scan_tree(files.select("path", "content"), root).select("path", "folder_date", "fetch_folder", "content")
-    return scanned.mapInPandas(_loaded_batches, LOADED_SCHEMA)
+    return spread(scanned).mapInPandas(_loaded_batches, LOADED_SCHEMA)
 
 
 def audit_tree(files: DataFrame, root: str = DEFAULT_SNAPSHOT_ROOT) -> DataFrame:
     """One audit row per in-scope file: ``ok`` with rows, ``empty`` header only, or ``error``."""
     scanned = scan_tree(files.select("path", "content"), root).select("path", "content")
-    return scanned.mapInPandas(_audit_batches, FILE_AUDIT_SCHEMA)
+    return spread(scanned).mapInPandas(_audit_batches, FILE_AUDIT_SCHEMA)
 
 
 def decode_report(files: DataFrame, root: str = DEFAULT_SNAPSHOT_ROOT) -> DataFrame:
     """Per in-scope file: which encoding decoded it, BOM presence and decoded length."""
     scanned = scan_tree(files.select("path", "content"), root).select("path", "content")
-    return scanned.mapInPandas(_encoding_batches, ENCODING_SCHEMA)
+    return spread(scanned).mapInPandas(_encoding_batches, ENCODING_SCHEMA)
 
 
 def folder_as_date(name) -> F.Column:
