@@ -52,17 +52,22 @@ def retry_failed_searches(facts: DataFrame) -> DataFrame:
     )
 
 
-def manifest(facts: DataFrame, offers: DataFrame) -> DataFrame:
+def manifest(facts: DataFrame, offers: DataFrame, with_page: bool = False) -> DataFrame:
     """Finished searches with the status of the page that counts and their number of offers (0 if none).
 
-    Blocked and error pages alone finish nothing, so those searches stay pending.
+    Blocked and error pages alone finish nothing, so those searches stay
+    pending.  ``with_page`` also records the counting page's id and fetch time.
     """
-    finished = latest_page_per_search(facts).select(*SEARCH_KEY, "status")
+    page_cols = ["page_id", "fetched_at"] if with_page else []
+    finished = latest_page_per_search(facts).select(*SEARCH_KEY, "status", *page_cols)
     counts = offers.groupBy(*SEARCH_KEY).agg(F.count(F.lit(1)).alias("n_offers"))
     cond = [finished[k].eqNullSafe(counts[k]) for k in SEARCH_KEY]
     joined = finished.join(counts, cond, "left")
     return joined.select(
-        *[finished[k] for k in SEARCH_KEY], "status", F.coalesce(F.col("n_offers"), F.lit(0)).cast("bigint").alias("n_offers")
+        *[finished[k] for k in SEARCH_KEY],
+        "status",
+        F.coalesce(F.col("n_offers"), F.lit(0)).cast("bigint").alias("n_offers"),
+        *[finished[c] for c in page_cols],
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareflow.plans import resume_load
 from fareflow.plans.analyze import analyze
 from fareflow.schema import OFFER_FIELDS
 from fareflow.session import work_dir
@@ -87,3 +88,12 @@ def analyze_snapshot_tree(spark: SparkSession, root: str) -> DataFrame:
     """Load the tree, rank and de-duplicate its records, save and return the top-ten report."""
     loaded = tree.load_tree(_files(spark, root))
     return analyze(spark, loaded, work_dir(spark, "reports"), run_timestamp(spark))
+
+
+def resume_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
+    """The tree loaded in batches, stopped after two batches and restarted until caught up."""
+    target = work_dir(spark, "batched-load")
+    files = _files(spark, root)
+    resume_load.load_in_batches(spark, files, target, batch_files=100, max_batches=2)
+    resume_load.load_in_batches(spark, files, target, batch_files=100)
+    return resume_load.read_loaded(spark, target)
