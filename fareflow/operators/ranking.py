@@ -61,15 +61,25 @@ def with_rank_keys(offers: DataFrame, hub: str = DEFAULT_HUB, price: Column | No
     )
 
 
-def dedup_best(ranked: DataFrame, keys: Sequence[str] = ITINERARY_KEY, order: Sequence = RANK_ORDER) -> DataFrame:
+def dedup_best(
+    ranked: DataFrame,
+    keys: Sequence[str] = ITINERARY_KEY,
+    order: Sequence[str] = RANK_ORDER,
+    carry: Sequence[str] | None = None,
+) -> DataFrame:
     """Keep the first row of each key in ``order`` (the best ranked, not the cheapest).
 
-    ``row_number() == 1`` plans as a partial ``WindowGroupLimit`` before the
-    shuffle, so every map task sends at most one row per key and a hot key
-    cannot swamp a reducer.  NULL key values form one group.
+    An aggregate of ``min(struct(order..., carry...))`` per key: partial
+    aggregation before the shuffle sends at most one row per key from every
+    map task, so a key holding a third of the rows cannot swamp a reducer.
+    NULL key values form one group.  ``carry`` names the other columns to
+    keep (all of them by default).
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return ranked.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    order = list(order)
+    if carry is None:
+        carry = [c for c in ranked.columns if c not in order and c not in keys]
+    best = ranked.groupBy(*keys).agg(F.min(F.struct(*order, *carry)).alias("_best"))
+    return best.select(*keys, *[F.col("_best")[c].alias(c) for c in [*order, *carry]])
 
 
 def top_k(df: DataFrame, k: int, order: Sequence = RANK_ORDER, name: str = "rank") -> DataFrame:
@@ -107,21 +117,30 @@ def recommend(
     k: int = REPORT_SIZE,
     keys: Sequence[str] = ITINERARY_KEY,
     price: Column | None = None,
+    unique_id: bool = True,
 ) -> DataFrame:
     """Best offer per itinerary key, top ``k`` overall, numbered by ``rank``.
 
     De-duplicating before the top-k gives the same rows as ranking everything
     and de-duplicating afterwards, because both steps use one total order.
+    With a unique ``offer_id`` only the key and order columns are shuffled;
+    the ``k`` winners are then joined back to their rows through a broadcast
+    of at most ``k`` ids.
     """
     ranked = with_rank_keys(offers, hub, price)
-    return top_k(dedup_best(ranked, keys), k)
+    if not unique_id:
+        return top_k(dedup_best(ranked, keys), k)
+    narrow = dedup_best(ranked.select(*keys, *RANK_ORDER), keys, carry=[])
+    winners = top_k(narrow, k).select("offer_id", "rank")
+    return ranked.join(F.broadcast(winners), "offer_id")
 
 
 def recommend_per_route(
     offers: DataFrame, hub: str = DEFAULT_HUB, k: int = REPORT_SIZE, keys: Sequence[str] = ITINERARY_KEY
 ) -> DataFrame:
     """``recommend`` applied to every (origin, destination) route separately."""
-    best = dedup_best(with_rank_keys(offers, hub), keys)
+    ranked = with_rank_keys(offers, hub).select(*keys, *RANK_ORDER, "flight_type", "price")
+    best = dedup_best(ranked, keys)
     return top_k_per_group(best, ROUTE_KEY, k)
 
 

@@ -78,8 +78,8 @@ def cheapest_per_route_day(spark: SparkSession, root: str) -> DataFrame:
 
 def dedup_best(spark: SparkSession, root: str) -> DataFrame:
     """Best-ranked offer of each itinerary key."""
-    ranked = ranking.with_rank_keys(_offers(spark, root))
-    return ranking.dedup_best(ranked).select(*ITINERARY_KEY, "offer_id")
+    ranked = ranking.with_rank_keys(_offers(spark, root)).select(*ITINERARY_KEY, *ranking.RANK_ORDER)
+    return ranking.dedup_best(ranked, carry=[]).select(*ITINERARY_KEY, "offer_id")
 
 
 def rank_offers(spark: SparkSession, root: str) -> DataFrame:
