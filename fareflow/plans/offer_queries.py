@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.functions import depart_clock, in_window, itinerary_key_text
-from fareflow.operators import counts, dedup, projection, ranking
+from fareflow.operators import counts, dedup, projection, ranking, trends
 from fareflow.schema import ITINERARY_KEY, REPORT_FIELDS
 from fareflow.sources.tables import read_table
 
@@ -162,6 +162,11 @@ def dedup_replayed_offers(spark: SparkSession, root: str) -> DataFrame:
     return dedup.dedup_replayed(_offers(spark, root))
 
 
+def fare_history(spark: SparkSession, root: str) -> DataFrame:
+    """Cheapest known fare of every route and flight date on each fetch day, with its change."""
+    return trends.fare_history(_offers(spark, root))
+
+
 def project_report(spark: SparkSession, root: str) -> DataFrame:
     """Every offer reduced to the report fields with its itinerary type."""
     return projection.project_report(_offers(spark, root))
