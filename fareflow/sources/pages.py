@@ -191,17 +191,20 @@ def parse_page(html: str | None, rules: PageRules, with_items: bool = True):
     return status, n_removed, n_items_removed, chosen, items
 
 
-def _parse_batches(with_items: bool):
-    columns = [f.name for f in PARSED_SCHEMA.fields]
+# Page columns carried through the parse, so facts need no join back to the pages.
+CARRIED = [*SEARCH_KEY, "fetched_at", "stored_at"]
 
+
+def _parse_batches(with_items: bool, carried: list[str], columns: list[str]):
     def run(batches):
         rules = PageRules()
         for pdf in batches:
             out = []
-            for page_id, html in zip(pdf["page_id"], pdf["html"]):
-                html = None if html is None or (isinstance(html, float) and pd.isna(html)) else html
+            meta = pdf[carried].to_dict("records")
+            for page_id, html, extra in zip(pdf["page_id"], pdf["html"], meta):
+                html = html if isinstance(html, str) else None
                 status, n_removed, n_items_removed, chosen, items = parse_page(html, rules, with_items)
-                base = {"page_id": page_id, "status": status, "n_removed": n_removed,
+                base = {"page_id": page_id, **extra, "status": status, "n_removed": n_removed,
                         "n_items_removed": n_items_removed, "item_selector": chosen, "transfer_text": None}
                 base.update({name + "_candidates": None for name in FIELDS})
                 out.append({**base, "item_pos": None})
@@ -219,18 +222,28 @@ def _parse_batches(with_items: bool):
 
 
 def parse_pages(pages: DataFrame, with_items: bool = True) -> DataFrame:
-    """Parse every page once: one page row (``item_pos`` NULL) and one row per item of result pages."""
-    return spread(pages.select("page_id", "html")).mapInPandas(_parse_batches(with_items), PARSED_SCHEMA)
+    """Parse every page once: one page row (``item_pos`` NULL) and one row per item of result pages.
+
+    The search key and fetch times of the page ride along on every row.
+    """
+    carried = [c for c in CARRIED if c in pages.columns]
+    schema = T.StructType(
+        [PARSED_SCHEMA["page_id"]] + [pages.schema[c] for c in carried] + PARSED_SCHEMA.fields[1:]
+    )
+    run = _parse_batches(with_items, carried, [f.name for f in schema.fields])
+    return spread(pages.select("page_id", *carried, "html")).mapInPandas(run, schema)
 
 
 def page_facts(pages: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
-    """Per page: search key, times, ``status``, ``n_removed``, ``n_items_removed``, ``item_selector``."""
+    """Per page: search key, times, ``status``, ``n_removed``, ``n_items_removed``, ``item_selector``.
+
+    Built from the page rows of one parse pass, with no join back to the pages.
+    """
     parsed = parsed if parsed is not None else parse_pages(pages, with_items=False)
-    facts = parsed.filter(F.col("item_pos").isNull()).select(
-        "page_id", "status", "n_removed", "n_items_removed", "item_selector"
+    carried = [c for c in CARRIED if c in parsed.columns]
+    return parsed.filter(F.col("item_pos").isNull()).select(
+        "page_id", *carried, "status", "n_removed", "n_items_removed", "item_selector"
     )
-    meta = pages.select("page_id", *SEARCH_KEY, "fetched_at", *([c for c in ["stored_at"] if c in pages.columns]))
-    return meta.join(facts, "page_id")
 
 
 def first_non_blank(candidates) -> F.Column:
