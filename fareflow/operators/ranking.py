@@ -156,8 +156,12 @@ def cheapest_per_route_day(offers: DataFrame) -> DataFrame:
 
 
 def filter_hub(offers: DataFrame, hub: str = DEFAULT_HUB) -> DataFrame:
-    """Offers whose transit city contains the hub (NULL never matches)."""
-    return offers.filter(F.coalesce(F.col("transit_city").contains(hub), F.lit(False)))
+    """Offers whose transit city contains the hub (NULL never matches).
+
+    A bare ``contains`` predicate (a filter drops NULL) reaches the Parquet
+    scan as a pushed filter.
+    """
+    return offers.filter(F.col("transit_city").contains(hub))
 
 
 def filter_hub_window(offers: DataFrame, hub: str = DEFAULT_HUB) -> DataFrame:
