@@ -6,6 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareflow.session import ensure_checkpoint_dir
+
 
 def report_name(k: int, run_ts: dt.datetime) -> str:
     """``top<k>_flights_<YYYYMMDD_HHMMSS>``."""
@@ -19,6 +21,10 @@ def write_report(report: DataFrame, out_root: str, k: int, run_ts: dt.datetime)
     order, and ``rank`` keeps the order for any reader.  An empty report
     writes nothing and returns None.
     """
+    # The report holds at most k rows: checkpoint them so the ranking runs
+    # once for both the emptiness test and the write.
+    ensure_checkpoint_dir(report.sparkSession)
+    report = report.checkpoint(eager=True)
     if report.isEmpty():
         return None
     path = f"{out_root.rstrip('/')}/{report_name(k, run_ts)}"
