@@ -4,7 +4,9 @@ Checked by exact round trips: what is written and read back equals what went
 in, and the exported CSV tree loads back into the same offers.
 """
 
+import contextlib
 import datetime as dt
+import io
 import os
 from collections import Counter
 
@@ -48,6 +50,18 @@ def test_store_replaces_written_searches_only(spark, offers, tmp_path):
     assert spark_rows(stored) == spark_rows(kept)
 
 
+def test_upsert_reads_only_touched_partitions(spark, offers, tmp_path):
+    target = f"file:{tmp_path}/store"
+    store.write_offers(offers, target)
+    new = offers.filter(F.col("departure_city") == F.lit(offers.first()["departure_city"]))
+    in_parts = store.rows_in_touched_partitions(spark.read.parquet(target).select(*COLUMNS), new)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        in_parts.explain("formatted")
+    assert "dynamicpruningexpression(flight_date" in out.getvalue()
+    assert "dynamicpruningexpression(fetch_date" in out.getvalue()
+
+
 def test_empty_write_changes_nothing(spark, offers, tmp_path):
     target = f"file:{tmp_path}/store"
     store.write_offers(offers, target)
