@@ -42,13 +42,17 @@ def load_in_batches(
     while max_batches is None or ran < max_batches:
         ledger = _ledger(spark, target)
         pending = scanned if ledger is None else scanned.join(ledger.select("path"), "path", "left_anti")
-        chosen = pending.select("path", "modified_at").orderBy("modified_at", "path").limit(batch_files)
+        # At most ``batch_files`` paths: a bounded list that becomes a pushed
+        # ``IN`` filter, so the batch reads only its own files' contents.
+        chosen = [
+            r.path
+            for r in pending.select("path", "modified_at").orderBy("modified_at", "path").limit(batch_files).collect()
+        ]
+        if not chosen:
+            break
         staging = work_dir(spark, "load-batch")
-        scanned.join(chosen.select("path"), "path", "left_semi").write.parquet(staging)
+        scanned.filter(F.col("path").isin(chosen)).write.parquet(staging)
         frozen = spark.read.parquet(staging)
-        if frozen.isEmpty():
-            remove_own(spark, staging)
-            break
         chunk = 0 if ledger is None else int(ledger.agg(F.max("chunk")).first()[0]) + 1
         tree.load_tree(frozen).write.mode("overwrite").parquet(f"{target}/loaded/chunk={chunk}")
         tree.audit_tree(frozen).write.mode("overwrite").parquet(f"{target}/audit/chunk={chunk}")
