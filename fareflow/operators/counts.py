@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.operators.numbering import number_rows
+from fareflow.functions import type_priority
 from fareflow.operators.ranking import with_clock, with_flight_type
 from fareflow.schema import DEFAULT_HUB, ITINERARY_KEY, ROUTE_KEY, SEARCH_FETCH_KEY
 
@@ -46,6 +47,22 @@ def type_counts_by_route(offers: DataFrame, hub: str = DEFAULT_HUB) -> DataFrame
     return type_counts(offers, hub, by=ROUTE_KEY)
 
 
+def hub_connection_share(offers: DataFrame, hub: str = DEFAULT_HUB) -> DataFrame:
+    """Per route and fetch day: offers direct, via the hub and via another city, and the hub's share.
+
+    One aggregate of conditional counts, combined map-side, so a route holding
+    most offers still shuffles one row per map task.
+    """
+    typed = with_flight_type(offers, hub).withColumn("_type", type_priority(F.col("flight_type"), hub))
+    counts = typed.groupBy(*ROUTE_KEY, "fetch_date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_offers"),
+        F.count_if(F.col("_type") == 0).cast("bigint").alias("n_direct"),
+        F.count_if(F.col("_type") == 1).cast("bigint").alias("n_via_hub"),
+        F.count_if(F.col("_type") == 2).cast("bigint").alias("n_via_other"),
+    )
+    return counts.withColumn("hub_share", (F.col("n_via_hub") / F.col("n_offers")).cast("double"))
+
+
 def analysis_counts(offers: DataFrame, keys: Sequence[str] = ITINERARY_KEY, approximate: bool = False) -> DataFrame:
     """Total rows, rows in the departure window and distinct itinerary keys.
 

@@ -142,6 +142,11 @@ def type_counts_by_route(spark: SparkSession, root: str) -> DataFrame:
     return counts.type_counts_by_route(_offers(spark, root))
 
 
+def hub_connection_share(spark: SparkSession, root: str) -> DataFrame:
+    """Direct, via-hub and other connections per route and fetch day, with the hub's share."""
+    return counts.hub_connection_share(_offers(spark, root))
+
+
 def analysis_counts(spark: SparkSession, root: str) -> DataFrame:
     """Total offers, offers in the window, itineraries after de-duplication."""
     return counts.analysis_counts(_offers(spark, root))
