@@ -196,24 +196,30 @@ CARRIED = [*SEARCH_KEY, "fetched_at", "stored_at"]
 
 
 def _parse_batches(with_items: bool, carried: list[str], columns: list[str]):
+    parsed_columns = [c for c in columns if c not in ("page_id", *carried)]
+
     def run(batches):
         rules = PageRules()
         for pdf in batches:
-            out = []
-            meta = pdf[carried].to_dict("records")
-            for page_id, html, extra in zip(pdf["page_id"], pdf["html"], meta):
+            source, out = [], []
+            for i, html in enumerate(pdf["html"]):
                 html = html if isinstance(html, str) else None
                 status, n_removed, n_items_removed, chosen, items = parse_page(html, rules, with_items)
-                base = {"page_id": page_id, **extra, "status": status, "n_removed": n_removed,
-                        "n_items_removed": n_items_removed, "item_selector": chosen, "transfer_text": None}
+                base = {"status": status, "n_removed": n_removed, "n_items_removed": n_items_removed,
+                        "item_selector": chosen, "transfer_text": None, "item_pos": None}
                 base.update({name + "_candidates": None for name in FIELDS})
-                out.append({**base, "item_pos": None})
+                source.append(i)
+                out.append(base)
                 for pos, (fields, transfer) in enumerate(items):
                     row = {**base, "item_pos": pos, "transfer_text": transfer}
                     for name, candidates in fields.items():
                         row[name + "_candidates"] = candidates
+                    source.append(i)
                     out.append(row)
-            frame = pd.DataFrame(out, columns=columns)
+            # Page id and carried columns are taken per output row in one vectorized step.
+            meta = pdf[["page_id", *carried]].iloc[source].reset_index(drop=True)
+            parsed = pd.DataFrame(out, columns=parsed_columns)
+            frame = pd.concat([meta, parsed], axis=1)[columns]
             for c in ("item_pos", "n_removed", "n_items_removed"):
                 frame[c] = frame[c].astype("Int32")
             yield frame
@@ -221,12 +227,14 @@ def _parse_batches(with_items: bool, carried: list[str], columns: list[str]):
     return run
 
 
-def parse_pages(pages: DataFrame, with_items: bool = True) -> DataFrame:
+def parse_pages(pages: DataFrame, with_items: bool = True, carry: bool = True) -> DataFrame:
     """Parse every page once: one page row (``item_pos`` NULL) and one row per item of result pages.
 
-    The search key and fetch times of the page ride along on every row.
+    With ``carry`` the search key and fetch times of the page ride along on
+    every row, for callers that also need page facts; columns cannot be
+    pruned through the Python stage, so item-only callers pass ``carry=False``.
     """
-    carried = [c for c in CARRIED if c in pages.columns]
+    carried = [c for c in CARRIED if c in pages.columns] if carry else []
     schema = T.StructType(
         [PARSED_SCHEMA["page_id"]] + [pages.schema[c] for c in carried] + PARSED_SCHEMA.fields[1:]
     )
