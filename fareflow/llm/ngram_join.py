@@ -28,6 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareflow.llm.pieces import ranges
 from fareflow.llm.tables import connected, slices, written
 from fareflow.llm.wordhash import WHITESPACE, byte_values, mix, runs_of, words_of
 from fareflow.sources.tables import read_table
@@ -86,13 +87,6 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(scan, "doc_id long, n_shingles long, one long, two long, bands array<long>")
 
 
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """All positions of the ranges that begin at ``starts``, one after the other."""
-    total = int(sizes.sum())
-    shift = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
-    return shift + np.arange(total)
-
-
 class Index:
     """Inverted lists from shingles to the documents of one task."""
 
@@ -119,7 +113,7 @@ class Index:
             return lists[:0]
         lists = lists[np.argsort(self.length[lists], kind="stable")]
         short, long = lists[: len(lists) - least + 1], lists[len(lists) - least + 1 :]
-        merged = np.sort(self.owner[_ranges(self.first[short], self.length[short])])
+        merged = np.sort(self.owner[ranges(self.first[short], self.length[short])])
         begin = np.flatnonzero(np.concatenate([[True], merged[1:] != merged[:-1]]))
         found, count = merged[begin], np.diff([*begin, len(merged)])
         need = -(-PERCENT * (size + self.sizes[found]) // (100 + PERCENT))
