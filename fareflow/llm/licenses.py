@@ -80,8 +80,14 @@ class TemplateIndex:
         """
         prints = runs_of(words, GRAM)
         found = sorted({(t, int(i) - at) for i in np.flatnonzero(np.isin(prints, self.prints)) for t, at in self.places[int(prints[i])]})
-        near = [min(BAND, len(words) // 2) for words in self.words]
-        return [x for k, x in enumerate(found) if not k or x[0] != found[k - 1][0] or x[1] - found[k - 1][1] > near[x[0]]]
+        return [
+            x for k, x in enumerate(found) if not k or x[0] != found[k - 1][0] or x[1] - found[k - 1][1] > band_of(self.words[x[0]])
+        ]
+
+
+def band_of(template: np.ndarray) -> int:
+    """How far an alignment may leave its diagonal: less than would reach the next notice."""
+    return min(BAND, len(template) // 2)
 
 
 def align(template: np.ndarray, words: np.ndarray, begin: int) -> tuple[int, int, int]:
@@ -90,13 +96,14 @@ def align(template: np.ndarray, words: np.ndarray, begin: int) -> tuple[int, int
     Cell (i, j) of the band is template word i at place ``begin`` + i + j; of
     alignments with equally many words the shortest span wins.
     """
-    width = 2 * BAND + 1
+    band = band_of(template)
+    width = 2 * band + 1
     row = [(0, 0, 0)] * (width + 1)  # matched words, the span's first place, minus its last
     best = (0, 0, 0)
     for i, word in enumerate(template):
         new = []
         for j in range(width):
-            at = begin + i + j - BAND
+            at = begin + i + j - band
             here = max(row[j + 1], new[-1] if new else (0, 0, 0))  # skip a template word, or a document word
             if 0 <= at < len(words) and words[at] == word:
                 n, first, _ = row[j]
