@@ -21,6 +21,8 @@ from itertools import product
 
 import numpy as np
 
+from fareflow.llm.tables import slices
+
 SPACE = 27
 WIDTH = 13
 DECAY = 0.85
@@ -102,6 +104,11 @@ def best_windows(texts: list[str], weights: np.ndarray) -> np.ndarray:
 
 def _top(texts: list[str], weights: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``most`` best windows of each text as letter codes, and the text of each."""
+    parts = [(lo, *_top_at_once(texts[lo:hi], weights, most)) for lo, hi in slices([len(t) for t in texts], 1_000_000)]
+    return np.concatenate([w for _, w, _ in parts]), np.concatenate([lo + owner for lo, _, owner in parts])
+
+
+def _top_at_once(texts: list[str], weights: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     codes, firsts = encode(texts)
     at, scores = window_scores(codes, weights)
     owner = np.searchsorted(firsts, at, side="right") - 1
@@ -121,7 +128,7 @@ def _features(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _kernel(windows: np.ndarray, landmarks: np.ndarray, stop: np.ndarray) -> np.ndarray:
     index, w = _features(windows)
     marks, _ = _features(landmarks)
-    out = np.empty((len(windows), len(landmarks)))
+    out = np.empty((len(windows), len(landmarks)), dtype=np.float32)
     table = np.zeros(1 << 20, dtype=np.float32)
     for j, own in enumerate(marks):
         np.add.at(table, own, w)
@@ -138,8 +145,8 @@ def _machine(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1.
     penalty[-1, -1] = 1e-6
     inside = np.ones(len(y), dtype=bool)
     for _ in range(30):
-        z = x[inside] * weight[inside, None]
-        beta = np.linalg.solve(penalty + z.T @ x[inside], z.T @ y[inside])
+        own = x[inside] * np.sqrt(weight[inside, None]).astype(x.dtype)
+        beta = np.linalg.solve(penalty + own.T @ own, own.T @ (y * np.sqrt(weight))[inside])
         now = y * (x @ beta) < 1
         if (now == inside).all():
             break
@@ -200,14 +207,14 @@ def train(texts: list[str], y: np.ndarray, landmarks: int = 400, rounds: int = 3
         against = np.unique(np.concatenate([against, _top(good, weights, per_text)[0]]), axis=0)
         pick = np.random.default_rng(7)
         marks = np.concatenate([pick.permutation(np.unique(for_[first], axis=0))[: landmarks // 2], pick.permutation(against)[: landmarks // 2]])
-        inner = _kernel(marks, marks, stop)
+        inner = _kernel(marks, marks, stop).astype(np.float64)
         scale, axes = np.linalg.eigh(inner)
         use = scale > 1e-6 * scale.max()
-        to_space = axes[:, use] / np.sqrt(scale[use])
+        to_space = (axes[:, use] / np.sqrt(scale[use])).astype(np.float32)
         x = np.concatenate([for_, against])
         target = np.concatenate([np.ones(len(for_)), -np.ones(len(against))])
         weight = np.where(target > 0, np.concatenate([np.where(first, 1.0, 0.3), np.zeros(len(against))]), len(for_) / len(against))
-        beta = _machine(np.column_stack([_kernel(x, marks, stop) @ to_space, np.ones(len(x))]), target, weight)
+        beta = _machine(np.column_stack([_kernel(x, marks, stop) @ to_space, np.ones(len(x), np.float32)]), target, weight)
         alpha = to_space @ beta[:-1]
         own, w = _features(marks)
         table = np.zeros(1 << 20)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.llm.char_kernel import logistic
-from fareflow.llm.tables import labelled_sample, with_scores, written
+from fareflow.llm.tables import labelled_sample, slices, with_scores, written
 from fareflow.llm.wordhash import WHITESPACE, byte_values, words_of
 from fareflow.sources.tables import read_table
 
@@ -80,7 +80,7 @@ def fit(texts: list[str], y: np.ndarray, share: float) -> QualityModel:
     if not len(y):
         width = len(KINDS) ** 2 + 2
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(width + 1), 0.5)
-    x = text_shape(texts)
+    x = np.concatenate([text_shape(texts[lo:hi]) for lo, hi in slices([len(t) for t in texts], 1_000_000)])
     centre, scale = x.mean(0), x.std(0) + 1e-3
     if len(set(y)) < 2:
         return QualityModel(centre, scale, np.zeros(x.shape[1] + 1), share)

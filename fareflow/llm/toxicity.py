@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.llm import char_kernel
-from fareflow.llm.tables import labelled_sample, with_scores
+from fareflow.llm.tables import labelled_sample, slices, with_scores
 from fareflow.sources.tables import read_table
 
 #: Labelled texts of each class that the machine and its calibration see at most.
@@ -51,7 +51,9 @@ def fit(texts: list[str], y: np.ndarray, share: float) -> ToxicityModel:
         share = min(max(share, 1e-3), 1 - 1e-3)
         return ToxicityModel(np.zeros(1 << 20, dtype=np.float32), np.array([0, 0, np.log(share / (1 - share))]))
     weights = char_kernel.train([t for t, a in zip(texts, apart, strict=True) if not a], y[~apart])
-    best = _evidence(char_kernel.best_windows([t for t, a in zip(texts, apart, strict=True) if a], weights))
+    rest = [t for t, a in zip(texts, apart, strict=True) if a]
+    best = [char_kernel.best_windows(rest[lo:hi], weights) for lo, hi in slices([len(t) for t in rest], 1_000_000)]
+    best = _evidence(np.concatenate(best))
     held = y[apart]
     weight = np.where(held == 1, share / max(held.mean(), 1e-9), (1 - share) / max(1 - held.mean(), 1e-9))
     return ToxicityModel(weights, char_kernel.logistic(best, held, weight, ridge=0.1))
