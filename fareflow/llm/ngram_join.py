@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.llm.pieces import ranges
-from fareflow.llm.tables import connected, slices, written
+from fareflow.llm.tables import connected, slices, with_small_batches, written
 from fareflow.llm.wordhash import WHITESPACE, byte_values, mix, runs_of, words_of
 from fareflow.sources.tables import read_table
 
@@ -38,7 +38,7 @@ WORDS = 5
 PERCENT = 80
 BANDS, ROWS = 32, 5
 #: Shingles that one task indexes.
-SHARD = 1_500_000
+SHARD = 750_000
 _VALUES = byte_values(WHITESPACE)
 _FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -84,7 +84,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                     }
                 ).astype({"doc_id": "Int64"})
 
-    return docs.select("doc_id", "text").mapInPandas(scan, "doc_id long, n_shingles long, one long, two long, bands array<long>")
+    return with_small_batches(docs).select("doc_id", "text").mapInPandas(scan, "doc_id long, n_shingles long, one long, two long, bands array<long>")
 
 
 class Index:

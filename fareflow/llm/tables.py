@@ -22,6 +22,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_small_batches(docs: DataFrame, rows: int = 1_000) -> DataFrame:
+    """``docs``, for a Python stage that reads whole texts.
+
+    Python gets at most ``rows`` rows at a time from now on in this session: by
+    default it is 10,000, too many when texts are long.  A smaller setting stays.
+    """
+    conf, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= rows:
+        conf.set(name, str(rows))
+    return docs
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> tuple[pd.DataFrame, float]:
     """At most ``per_class`` labelled texts of each class as pandas, and the share of class 1 among all labels.
 
@@ -45,7 +57,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
 
 
 def with_scores(
-    docs: DataFrame, text: str, names: list[str], score: Callable[[list[str]], "object"], batch_chars: int = 2_000_000
+    docs: DataFrame, text: str, names: list[str], score: Callable[[list[str]], "object"], batch_chars: int = 1_000_000
 ) -> DataFrame:
     """``docs`` with double columns ``names``, which ``score`` gives as an array of one row for each text.
 
@@ -64,7 +76,7 @@ def with_scores(
                 out.append(pd.DataFrame(score(texts[lo:hi]), columns=names))
             yield pd.concat(out) if out else pd.DataFrame(columns=names, dtype="float64")
 
-    return docs.withColumn("_scored", scored(F.col(text))).select(
+    return with_small_batches(docs).withColumn("_scored", scored(F.col(text))).select(
         *[docs[c] for c in docs.columns if c not in names], *[F.col(f"_scored.{n}").alias(n) for n in names]
     )
 
