@@ -14,7 +14,14 @@ from fareflow.schema import DEFAULT_HUB, ITINERARY_KEY, ROUTE_KEY, SEARCH_FETCH_
 
 # Relative standard deviation asked of the distinct-count sketches; the
 # reported estimates stay well inside 5% of the exact counts.
-SKETCH_RSD = 0.01
+# Power of two of the sketch's buckets: small groups are exact, large ones within about 1%.
+SKETCH_BITS = 14
+
+
+def _estimated(keys: Sequence[str]) -> F.Column:
+    """Distinct values of ``keys`` together, NULL being one of them, from a sketch that merges map-side."""
+    value = F.xxhash64(*[x for k in keys for x in (F.col(k), F.col(k).isNull())])
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(SKETCH_BITS))).cast("double")
 
 
 def transit_counts(offers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -73,7 +80,7 @@ def analysis_counts(offers: DataFrame, keys: Sequence[str] = ITINERARY_KEY, appr
     x = with_clock(offers)
     key = F.struct(*keys)
     distinct = (
-        F.approx_count_distinct(key, rsd=SKETCH_RSD).cast("double").alias("n_after_dedup_approx")
+        _estimated(keys).alias("n_after_dedup_approx")
         if approximate
         else F.count_distinct(key).cast("bigint").alias("n_after_dedup")
     )
@@ -88,5 +95,5 @@ def approx_distinct_itineraries(offers: DataFrame, keys: Sequence[str] = ITINERA
     """Estimated distinct itinerary keys per route, from a mergeable sketch."""
     rest = [k for k in keys if k not in ROUTE_KEY]
     return offers.groupBy(*ROUTE_KEY).agg(
-        F.approx_count_distinct(F.struct(*rest), rsd=SKETCH_RSD).cast("double").alias("n_itineraries_approx")
+        _estimated(rest).alias("n_itineraries_approx")
     )

@@ -18,7 +18,7 @@ from fareflow.operators import collection
 from fareflow.schema import DEFAULT_HUB, OFFERS_PER_SEARCH, SEARCH_KEY
 from fareflow.session import work_dir
 from fareflow.sinks import store
-from fareflow.sinks.fs import exists, remove_own
+from fareflow.sinks.fs import committed, remove_own
 from fareflow.sources import pages as P
 
 
@@ -39,7 +39,7 @@ class CollectionStore:
 
 def pending_pages(spark: SparkSession, pages: DataFrame, target: CollectionStore) -> DataFrame:
     """Pages of searches the manifest does not list yet."""
-    if not exists(spark, target.manifest):
+    if not committed(spark, target.manifest):
         return pages
     done = spark.read.parquet(target.manifest).select(*SEARCH_KEY)
     return pages.join(done, SEARCH_KEY, "left_anti")
@@ -47,7 +47,7 @@ def pending_pages(spark: SparkSession, pages: DataFrame, target: CollectionStore
 
 def _newer_than_manifest(spark: SparkSession, facts: DataFrame, target: CollectionStore) -> DataFrame:
     """Facts of searches whose counting page here is newer than the one the manifest records."""
-    if not exists(spark, target.manifest):
+    if not committed(spark, target.manifest):
         return facts
     here = collection.latest_page_per_search(facts).select(
         *SEARCH_KEY, F.struct("fetched_at", "page_id").alias("_here")
@@ -68,8 +68,11 @@ def collect(
     hub: str = DEFAULT_HUB,
     n: int = OFFERS_PER_SEARCH,
     mode: str = "pending",
-) -> None:
-    """Collect offers from ``pages`` into ``target``.
+) -> DataFrame:
+    """Collect offers from ``pages`` into ``target``; returns all offers that it holds then.
+
+    A search without offers is stored as one row that has only its key.  So a
+    search that had offers and is collected again without any loses the old ones.
 
     ``mode`` is ``pending`` (skip searches the manifest lists: resuming a
     stopped run), ``newer`` (redo a search only for a newer counting page:
@@ -83,16 +86,23 @@ def collect(
     if mode == "newer":
         facts = _newer_than_manifest(spark, facts, target)
     offers = collection.collect_offers(facts, parsed, hub, n)
-    store.write_offers(offers, target.offers)
-    saved = store.read_store(spark, target.offers, schema=offers.schema)
     searches = facts.select(*SEARCH_KEY).distinct()
+    bare = searches.join(offers.select(*SEARCH_KEY).distinct(), SEARCH_KEY, "left_anti")
+    store.write_offers(offers.unionByName(bare, allowMissingColumns=True), target.offers)
+    saved = _with_offers(store.read_store(spark, target.offers, schema=offers.schema))
     counted = saved.join(searches, SEARCH_KEY, "left_semi")
     store.write_keyed(collection.manifest(facts, counted, with_page=True), target.manifest)
     remove_own(spark, staging)
+    return saved
+
+
+def _with_offers(rows: DataFrame) -> DataFrame:
+    """``rows`` without those that only say that a search had no offers."""
+    return rows.filter(F.col("offer_id").isNotNull())
 
 
 def read_offers(spark: SparkSession, target: CollectionStore) -> DataFrame:
-    return spark.read.parquet(target.offers)
+    return _with_offers(spark.read.parquet(target.offers))
 
 
 def read_manifest(spark: SparkSession, target: CollectionStore) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fareflow.functions import depart_clock, in_window, itinerary_key_text
 from fareflow.operators import counts, dedup, projection, ranking, trends
-from fareflow.schema import ITINERARY_KEY, REPORT_FIELDS
+from fareflow.schema import ITINERARY_KEY, REPORT_FIELDS, SEARCH_FETCH_KEY
 from fareflow.sources.tables import read_table
 
 
@@ -114,7 +114,8 @@ def documented_shortlist(spark: SparkSession, root: str) -> DataFrame:
 
 def sort_by_price(spark: SparkSession, root: str) -> DataFrame:
     """Position of each offer in its fetch's cheapest-first order."""
-    return ranking.sort_by_price(_offers(spark, root)).select("offer_id", "price_pos")
+    narrow = _offers(spark, root).select(*SEARCH_FETCH_KEY, "price", "item_pos", "offer_id")
+    return ranking.sort_by_price(narrow).select("offer_id", "price_pos")
 
 
 def top_n_per_search(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fareflow.operators.grid import DEFAULT_SNAPSHOT_ROOT
 from fareflow.schema import FILE_AUDIT_SCHEMA, LOADED_SCHEMA
@@ -24,7 +25,7 @@ DEFAULT_BATCH_FILES = 1000
 
 def _ledger(spark: SparkSession, target: str) -> DataFrame | None:
     path = f"{target.rstrip('/')}/ledger"
-    return spark.read.parquet(path) if exists(spark, path) else None
+    return spark.read.schema("path string, chunk int").parquet(path) if exists(spark, path) else None
 
 
 def load_in_batches(
@@ -53,10 +54,11 @@ def load_in_batches(
         staging = work_dir(spark, "load-batch")
         scanned.filter(F.col("path").isin(chosen)).write.parquet(staging)
         frozen = spark.read.parquet(staging)
-        chunk = 0 if ledger is None else int(ledger.agg(F.max("chunk")).first()[0]) + 1
+        chunk = 0 if ledger is None else ledger.agg(F.coalesce(F.max("chunk") + 1, F.lit(0))).first()[0]
         tree.load_tree(frozen).write.mode("overwrite").parquet(f"{target}/loaded/chunk={chunk}")
         tree.audit_tree(frozen).write.mode("overwrite").parquet(f"{target}/audit/chunk={chunk}")
-        frozen.select("path").write.mode("overwrite").parquet(f"{target}/ledger/chunk={chunk}")
+        # One file, so that a stop lists the whole batch or nothing of it.
+        frozen.select("path").coalesce(1).write.mode("overwrite").parquet(f"{target}/ledger/chunk={chunk}")
         remove_own(spark, staging)
         ran += 1
     return ran
@@ -68,7 +70,8 @@ def _committed(spark: SparkSession, target: str, name: str, schema) -> DataFrame
     if ledger is None or not exists(spark, path):
         return spark.createDataFrame([], schema)
     chunks = ledger.select("chunk").distinct()
-    rows = spark.read.parquet(path).join(chunks, "chunk", "left_semi")
+    stored = spark.read.schema(T.StructType([*schema.fields, T.StructField("chunk", T.IntegerType())])).parquet(path)
+    rows = stored.join(chunks, "chunk", "left_semi")
     return rows.select(*[f.name for f in schema.fields])
 
 

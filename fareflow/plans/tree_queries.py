@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareflow.operators.items import second_text
 from fareflow.plans import resume_load
 from fareflow.plans.analyze import analyze
 from fareflow.schema import OFFER_FIELDS
@@ -63,7 +64,7 @@ def _offers_as_text(offers: DataFrame) -> DataFrame:
         if name == "flight_date":
             return F.date_format(c, "yyyy-MM-dd")
         if name == "data_get_time":
-            return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+            return second_text(c)
         return c.cast("string")
 
     return offers.select(

@@ -7,8 +7,10 @@ Only a local session without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +38,15 @@ def get_session(app: str = "fareflow", master: str | None = None, conf: dict | N
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, for clusters where it is installed on the driver only."""
+    package = Path(__file__).resolve().parent
+    archive = shutil.make_archive(
+        f"{tempfile.mkdtemp(prefix='fareflow-package-')}/{package.name}", "zip", package.parent, package.name
+    )
+    spark.sparkContext.addPyFile(archive)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, setting a temporary one only for local sessions."""
     sc = spark.sparkContext

@@ -31,10 +31,25 @@ BLOCK = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table "
     "tbody thead tfoot tr td th ul".split()
 )
-NOT_RENDERED = frozenset("script style template noscript head title".split())
+NOT_RENDERED = frozenset("script style template noscript noembed noframes iframe head title".split())
+# Elements whose content is text, never markup.
+TEXT_ONLY = tuple("script style textarea title iframe noscript noembed noframes xmp".split())
+# Start tags inside a table, with the open elements that they close.
+TABLE_CLOSES = {
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("tr",),
+    "tbody": ("tbody", "thead", "tfoot"),
+    "thead": ("tbody", "thead", "tfoot"),
+    "tfoot": ("tbody", "thead", "tfoot"),
+}
+TABLE_SCOPE_STOP = frozenset("table template html".split())
+COMMENT_END = re.compile(r"--!?>")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 HIDDEN_RULE = re.compile(r"\.([A-Za-z_][\w-]*)\s*\{[^}]*display\s*:\s*none", re.I)
 CSS_SPACE = re.compile(r"[ \t\n\r\f]+")
+# Stands for the end of a block while text is collected; compared by identity.
+EDGE = "<end of block>"
 
 
 class Element:
@@ -65,12 +80,27 @@ class Element:
 
 
 class _Builder(HTMLParser):
+    CDATA_CONTENT_ELEMENTS = TEXT_ONLY
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None)
         self.stack = [self.root]
         self.styles: list[str] = []
 
+    def parse_comment(self, i, report=True):
+        """The end of the comment at ``i``: where a browser ends it, also for ``<!-->`` and unclosed ones."""
+        for empty in ("<!-->", "<!--->"):
+            if self.rawdata.startswith(empty, i):
+                return i + len(empty)
+        end = COMMENT_END.search(self.rawdata, i + 4)
+        return end.end() if end else len(self.rawdata)
+
+    def parse_html_declaration(self, i):
+        """Any other ``<!`` is a comment up to the next ``>``."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else len(self.rawdata)
+
     def _close_to(self, index: int) -> None:
         del self.stack[index:]
 
@@ -97,8 +127,15 @@ class _Builder(HTMLParser):
                 i = self._find_open(other, frozenset(["dl", "html"]))
                 if i > 0:
                     self._close_to(i)
+        for other in TABLE_CLOSES.get(tag, ()):
+            i = self._find_open(other, TABLE_SCOPE_STOP)
+            if i > 0:
+                self._close_to(i)
         parent = self.stack[-1]
-        node = Element(tag, {k: (v if v is not None else "") for k, v in attrs}, parent)
+        first = {}
+        for name, value in attrs:  # a repeated attribute keeps its first value
+            first.setdefault(name, "" if value is None else value)
+        node = Element(tag, first, parent)
         parent.children.append(node)
         if tag not in VOID:
             self.stack.append(node)
@@ -126,11 +163,8 @@ class Document:
 
     def __init__(self, html: str):
         builder = _Builder()
-        try:
-            builder.feed(html)
-            builder.close()
-        except Exception:
-            pass
+        builder.feed(html)
+        builder.close()
         self.root = builder.root
         self.hidden_classes = frozenset(m.group(1) for s in builder.styles for m in HIDDEN_RULE.finditer(s))
 
@@ -149,22 +183,22 @@ class Document:
         self.with_class: list[Element] = []
         self._memo: dict[str, list[int]] = {}
 
-        def visit(node: Element) -> None:
-            node.pos = len(self.order)
+        stack = [c for c in reversed(self.root.children) if isinstance(c, Element)]
+        while stack:
+            node = stack.pop()
+            if node.pos >= 0 and node.end < 0:  # met again below its subtree, which is complete
+                node.end = len(self.order) - 1
+                continue
+            node.pos, node.end = len(self.order), -1
             self.order.append(node)
             for c in node.classes:
                 self.by_class.setdefault(c, []).append(node)
             self.by_tag.setdefault(node.tag, []).append(node)
             if node.classes:
                 self.with_class.append(node)
-            for child in node.children:
-                if isinstance(child, Element):
-                    visit(child)
-            node.end = len(self.order) - 1
-
-        for child in self.root.children:
-            if isinstance(child, Element):
-                visit(child)
+            stack.append(node)
+            if node.tag != "template":  # what a template holds is no part of the page
+                stack.extend(c for c in reversed(node.children) if isinstance(c, Element))
 
     def candidates(self, compound: "Compound") -> list["Element"]:
         """Elements that could match ``compound``, from the smallest index that applies."""
@@ -230,19 +264,21 @@ class Document:
         return "\n".join(line for line in lines if line).strip()
 
     def _collect(self, node: Element, parts: list[str]) -> None:
-        for child in node.children:
+        stack = list(reversed(node.children))
+        while stack:
+            child = stack.pop()
             if isinstance(child, str):
-                parts.append(CSS_SPACE.sub(" ", child))
+                parts.append("\n" if child is EDGE else CSS_SPACE.sub(" ", child))
             elif child.tag == "br":
                 parts.append("\n")
             elif child.tag in NOT_RENDERED or self.hidden(child):
                 continue
             elif child.tag in BLOCK:
                 parts.append("\n")
-                self._collect(child, parts)
-                parts.append("\n")
+                stack.append(EDGE)
+                stack.extend(reversed(child.children))
             else:
-                self._collect(child, parts)
+                stack.extend(reversed(child.children))
 
 
 _TOKEN = re.compile(
@@ -339,14 +375,3 @@ class Selector:
                 return True
             a = a.parent
         return False
-
-    def select(self, elements) -> list[Element]:
-        """All matching elements, in the order given (document order)."""
-        return [e for e in elements if self.matches(e)]
-
-    def first(self, scope: Element) -> Element | None:
-        """First descendant of ``scope`` in document order that matches (ancestors may lie outside)."""
-        for e in scope.descendants():
-            if self.matches(e):
-                return e
-        return None

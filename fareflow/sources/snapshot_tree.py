@@ -94,7 +94,11 @@ def decode(content: bytes | None) -> tuple[str | None, str | None, bool]:
 
 
 def parse_records(text: str) -> list[list[str]]:
-    """CSV records (commas, double-quote quoting, quoted newlines kept), blank lines skipped."""
+    """CSV records (commas, double-quote quoting, quoted newlines kept), blank lines skipped.
+
+    A field may be as long as its file.
+    """
+    csv.field_size_limit(max(len(text) + 1, csv.field_size_limit()))
     return [record for record in csv.reader(io.StringIO(text, newline="")) if record]
 
 

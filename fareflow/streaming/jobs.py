@@ -13,7 +13,7 @@ from fareflow.operators.collection import _latest
 from fareflow.plans import collect as collect_job
 from fareflow.schema import DEFAULT_HUB, ITINERARY_KEY, REPORT_SIZE, SEARCH_KEY
 from fareflow.sinks import store
-from fareflow.sinks.fs import exists
+from fareflow.sinks.fs import exists, last_committed_batch
 from fareflow.sources import pages as P
 from fareflow.sources import snapshot_tree as tree
 
@@ -118,10 +118,12 @@ def stream_recommend(offers: DataFrame, target: StreamTarget, hub: str = DEFAULT
         F.min(F.struct(*RANK_COLUMNS, *payload)).alias("_b")
     ).select("_b.*")
     spark = offers.sparkSession
-    current = target.output.rstrip("/") + "/current"
+    output = target.output.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        previous = spark.read.parquet(current).drop("rank") if exists(spark, current) else None
+        # A repeated batch reads what the batch before it left, and writes only its own folder.
+        before = last_committed_batch(spark, output, below=batch_id)
+        previous = None if before is None else spark.read.parquet(f"{output}/batch={before}").drop("rank")
         updated = batch.select(*RANK_COLUMNS, *payload)
         if previous is not None:
             keys = updated.select(*ITINERARY_KEY)
@@ -129,8 +131,7 @@ def stream_recommend(offers: DataFrame, target: StreamTarget, hub: str = DEFAULT
             previous = previous.join(keys, cond, "left_anti")
             updated = updated.unionByName(previous.select(*updated.columns))
         top = ranking.top_k(updated, k)
-        top.write.mode("overwrite").parquet(f"{target.output.rstrip('/')}/batch={batch_id}")
-        spark.read.parquet(f"{target.output.rstrip('/')}/batch={batch_id}").write.mode("overwrite").parquet(current)
+        top.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 
     query = (
         best.writeStream.outputMode("update")
@@ -143,7 +144,9 @@ def stream_recommend(offers: DataFrame, target: StreamTarget, hub: str = DEFAULT
 
 
 def read_current_report(spark: SparkSession, target: StreamTarget) -> DataFrame:
-    return ranking.report(spark.read.parquet(target.output.rstrip("/") + "/current"))
+    """The report after the last batch that was written to its end."""
+    output = target.output.rstrip("/")
+    return ranking.report(spark.read.parquet(f"{output}/batch={last_committed_batch(spark, output)}"))
 
 
 def stream_snapshot_ingest(files: DataFrame, target: StreamTarget, trigger: dict | None = None,
