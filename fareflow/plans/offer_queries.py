@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fareflow.functions import depart_clock, in_window, itinerary_key_text
 from fareflow.operators import counts, dedup, projection, ranking, trends
-from fareflow.schema import ITINERARY_KEY, REPORT_FIELDS, SEARCH_FETCH_KEY
+from fareflow.schema import ITINERARY_KEY, SEARCH_FETCH_KEY
 from fareflow.sources.tables import read_table
 
 
@@ -176,8 +176,3 @@ def fare_history(spark: SparkSession, root: str) -> DataFrame:
 def project_report(spark: SparkSession, root: str) -> DataFrame:
     """Every offer reduced to the report fields with its itinerary type."""
     return projection.project_report(_offers(spark, root))
-
-
-def report_fields() -> list[str]:
-    """Column names of the report, after ``rank``."""
-    return list(REPORT_FIELDS)
