@@ -4,6 +4,7 @@ from fareflow.functions.clock import depart_clock, in_window
 from fareflow.functions.itinerary import (
     flight_type,
     itinerary_key_text,
+    known_price,
     price_key,
     time_priority,
     type_priority,
@@ -29,6 +30,7 @@ __all__ = [
     "flight_type",
     "in_window",
     "itinerary_key_text",
+    "known_price",
     "listing_price",
     "price_key",
     "rank_price",

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from fareflow.functions.clock import in_window
 from fareflow.functions.text import blank, strip_ws
-from fareflow.schema import DEFAULT_HUB, DIRECT, PRICE_SENTINEL, VIA_OTHER, via_hub_label
+from fareflow.schema import (
+    DEFAULT_HUB,
+    DIRECT,
+    PRICE_SENTINEL,
+    VIA_OTHER,
+    WINDOW_END_HOUR,
+    WINDOW_START_HOUR,
+    via_hub_label,
+)
 
 
 def flight_type(transit: Column, arrival: Column, hub: str = DEFAULT_HUB) -> Column:
@@ -30,14 +38,23 @@ def type_priority(ftype: Column, hub: str = DEFAULT_HUB) -> Column:
     return F.when(ftype == DIRECT, 0).when(ftype == via_hub_label(hub), 1).otherwise(2).cast("int")
 
 
-def time_priority(clock: Column) -> Column:
+def time_priority(clock: Column, start_hour: int = WINDOW_START_HOUR, end_hour: int = WINDOW_END_HOUR) -> Column:
     """0 when the clock is in the departure window, else 1 (NULL clock gives 1)."""
-    return F.when(in_window(clock), 0).otherwise(1).cast("int")
+    return F.when(in_window(clock, start_hour, end_hour), 0).otherwise(1).cast("int")
 
 
-def price_key(price: Column, sentinel: int = PRICE_SENTINEL) -> Column:
-    """Stored price, or ``sentinel`` when NULL.  0 stays 0 and so sorts first."""
-    return F.coalesce(price.cast("bigint"), F.lit(sentinel).cast("bigint"))
+def price_key(price: Column, sentinel: int = PRICE_SENTINEL, zero_is_missing: bool = False) -> Column:
+    """Stored price, or ``sentinel`` when NULL.
+
+    0 stays 0 and so sorts first, unless ``zero_is_missing``.
+    """
+    known = known_price(price) if zero_is_missing else price
+    return F.coalesce(known.cast("bigint"), F.lit(sentinel).cast("bigint"))
+
+
+def known_price(price: Column) -> Column:
+    """``price``, or NULL where it is 0: the listing showed none."""
+    return F.nullif(price, F.lit(0))
 
 
 def itinerary_key_text(*cols: Column) -> Column:

@@ -7,16 +7,17 @@ concentrates in one task.
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.operators.items import clean_items
-from fareflow.operators.ranking import filter_hub_tiered, top_n_per_search
+from fareflow.operators.ranking import cheapest_per_search, filter_hub_tiered, top_n_per_search
 from fareflow.schema import DEFAULT_HUB, OFFER_FIELDS, OFFERS_PER_SEARCH, SEARCH_FETCH_KEY, SEARCH_KEY
 from fareflow.sources.pages import GOOD_STATUSES, page_items
 
 
-
 def _latest() -> F.Column:
     """Ordering of a search's pages: latest fetch, then highest page id."""
     return F.struct("fetched_at", "page_id", "status")
@@ -72,18 +73,25 @@ def manifest(facts: DataFrame, offers: DataFrame, with_page: bool = False) -> Da
 
 
 def collect_offers(
-    facts: DataFrame, parsed: DataFrame, hub: str = DEFAULT_HUB, n: int = OFFERS_PER_SEARCH
+    facts: DataFrame,
+    parsed: DataFrame,
+    hub: str = DEFAULT_HUB,
+    n: int = OFFERS_PER_SEARCH,
+    order_by: Literal["page", "price"] = "page",
 ) -> DataFrame:
     """Offers saved from the page that counts of every search.
 
     Items of that page are cleaned, rows without number and time dropped, the
-    best hub tier of each fetch kept, and the first ``n`` in page order saved.
+    best hub tier of each fetch kept, and the first ``n`` saved: in page order,
+    or the cheapest.
     """
     counting = latest_page_per_search(facts).filter(F.col("status") == "results").select(
         "page_id", *SEARCH_KEY, "fetched_at"
     )
     items = page_items(parsed).join(counting, "page_id")
     cleaned = clean_items(items, hub).withColumn("offer_id", F.xxhash64("page_id", "item_pos"))
-    tiered = filter_hub_tiered(cleaned, hub, SEARCH_FETCH_KEY)
-    kept = top_n_per_search(tiered, n, SEARCH_FETCH_KEY)
+    if order_by == "price":
+        kept = cheapest_per_search(cleaned, hub, n)
+    else:
+        kept = top_n_per_search(filter_hub_tiered(cleaned, hub, SEARCH_FETCH_KEY), n, SEARCH_FETCH_KEY)
     return kept.select("offer_id", *OFFER_FIELDS, "fetch_date", "item_pos", "page_id")

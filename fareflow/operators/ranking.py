@@ -16,6 +16,7 @@ from fareflow.functions import (
     depart_clock,
     flight_type,
     in_window,
+    known_price,
     price_key,
     time_priority,
     type_priority,
@@ -29,34 +30,43 @@ from fareflow.schema import (
     REPORT_SIZE,
     ROUTE_KEY,
     SEARCH_FETCH_KEY,
+    WINDOW_END_HOUR,
+    WINDOW_START_HOUR,
 )
 
 RANK_ORDER = ["type_priority", "time_priority", "price_priority", "offer_id"]
 
+# The preferred departure window: first hour in it, first hour after it.
+WINDOW = (WINDOW_START_HOUR, WINDOW_END_HOUR)
+# Departure windows of a whole day, three hours each.
+DAY_WINDOWS = [(hour, hour + 3) for hour in range(0, 24, 3)]
+
 
 def with_flight_type(offers: DataFrame, hub: str = DEFAULT_HUB) -> DataFrame:
     """Add ``flight_type`` (直飞 / 上海中转 / 其他中转 for the default hub)."""
     return offers.withColumn("flight_type", flight_type(F.col("transit_city"), F.col("arrival_city"), hub))
 
 
-def with_clock(offers: DataFrame) -> DataFrame:
+def with_clock(offers: DataFrame, window: tuple[int, int] = WINDOW) -> DataFrame:
     """Add ``depart_clock`` and ``in_window`` from the raw departure time."""
     return offers.withColumn("depart_clock", depart_clock(F.col("departure_time"))).withColumn(
-        "in_window", in_window(F.col("depart_clock"))
+        "in_window", in_window(F.col("depart_clock"), *window)
     )
 
 
-def with_rank_keys(offers: DataFrame, hub: str = DEFAULT_HUB, price: Column | None = None) -> DataFrame:
+def with_rank_keys(
+    offers: DataFrame, hub: str = DEFAULT_HUB, price: Column | None = None, window: tuple[int, int] = WINDOW
+) -> DataFrame:
     """Add the type, window and price priorities used by the ranking.
 
     ``price`` is the price-key expression; by default the stored price with
-    NULL mapped to the sentinel.
+    NULL mapped to the sentinel.  ``window`` is the preferred departure window.
     """
     price = price if price is not None else price_key(F.col("price"))
     return (
-        with_clock(with_flight_type(offers, hub))
+        with_clock(with_flight_type(offers, hub), window)
         .withColumn("type_priority", type_priority(F.col("flight_type"), hub))
-        .withColumn("time_priority", time_priority(F.col("depart_clock")))
+        .withColumn("time_priority", time_priority(F.col("depart_clock"), *window))
         .withColumn("price_priority", price)
     )
 
@@ -118,6 +128,7 @@ def recommend(
     keys: Sequence[str] = ITINERARY_KEY,
     price: Column | None = None,
     unique_id: bool = True,
+    window: tuple[int, int] = WINDOW,
 ) -> DataFrame:
     """Best offer per itinerary key, top ``k`` overall, numbered by ``rank``.
 
@@ -127,7 +138,7 @@ def recommend(
     the ``k`` winners are then joined back to their rows through a broadcast
     of at most ``k`` ids.
     """
-    ranked = with_rank_keys(offers, hub, price)
+    ranked = with_rank_keys(offers, hub, price, window)
     if not unique_id:
         return top_k(dedup_best(ranked, keys), k)
     narrow = dedup_best(ranked.select(*keys, *RANK_ORDER), keys, carry=[])
@@ -144,6 +155,44 @@ def recommend_per_route(
     return top_k_per_group(best, ROUTE_KEY, k)
 
 
+def recommend_per_window(
+    offers: DataFrame,
+    windows: Sequence[tuple[int, int]] = DAY_WINDOWS,
+    hub: str = DEFAULT_HUB,
+    k: int = REPORT_SIZE,
+) -> DataFrame:
+    """The top ``k`` for each preferred departure window, offers of unknown price behind priced ones.
+
+    All offers of an itinerary leave at one clock, so its best offer is the same
+    for every window, and of the offers that leave in one hour only the first
+    ``k`` can reach any list.  The table is therefore ranked once; the windows
+    see at most ``k`` rows of each hour.
+    """
+    order = ["type_priority", "no_price", "known", "offer_id"]
+    known = known_price(F.col("price"))
+    typed = with_flight_type(offers, hub).select(
+        *ITINERARY_KEY,
+        type_priority(F.col("flight_type"), hub).alias("type_priority"),
+        known.isNull().alias("no_price"),
+        known.alias("known"),
+        "offer_id",
+        "flight_type",
+        "flight_no",
+        "transit_city",
+        "price",
+    )
+    best = dedup_best(typed, order=order).withColumn(
+        "hour", F.substring(depart_clock(F.col("departure_time")), 1, 2).cast("int")
+    )
+    first = top_k_per_group(best, ["hour"], k, order, name="_place").drop("_place")
+    asked = F.array(*[F.struct(F.lit(a).alias("window_from"), F.lit(b).alias("window_to")) for a, b in windows])
+    lists = first.select("*", F.inline(asked)).withColumn(
+        "in_window", F.coalesce((F.col("hour") >= F.col("window_from")) & (F.col("hour") < F.col("window_to")), F.lit(False))
+    )
+    order = ["type_priority", F.col("in_window").desc(), *order[1:]]
+    return top_k_per_group(lists, ["window_from", "window_to"], k, order)
+
+
 def cheapest_per_route_day(offers: DataFrame) -> DataFrame:
     """Cheapest offer per route and flight date (price key, then ``offer_id``).
 
@@ -201,10 +250,33 @@ def top_n_per_search(
     return top_k_per_group(offers, group, n, order=["item_pos", "offer_id"], name=name)
 
 
+def cheapest_per_search(
+    offers: DataFrame,
+    hub: str = DEFAULT_HUB,
+    n: int = OFFERS_PER_SEARCH,
+    group: Sequence[str] = SEARCH_FETCH_KEY,
+    id_col: str = "offer_id",
+    name: str = "pos",
+) -> DataFrame:
+    """The ``n`` cheapest offers of each search fetch, via the hub if any of them is.
+
+    Unknown prices (0 or NULL) go last, then page order counts.  Hub connections
+    lead the order, so one partial group limit before the shuffle finds the
+    ``n`` rows, and the others behind a hub connection are dropped after it.
+    """
+    known = known_price(F.col("price"))
+    keyed = offers.withColumns(
+        {"_off_hub": F.coalesce(F.col("transit_city") != hub, F.lit(True)), "_no_price": known.isNull(), "_known": known}
+    )
+    first = top_k_per_group(keyed, group, n, ["_off_hub", "_no_price", "_known", "item_pos", id_col], name)
+    any_hub = ~F.min("_off_hub").over(Window.partitionBy(*group))
+    kept = first.withColumn("_any_hub", any_hub).filter(~(F.col("_any_hub") & F.col("_off_hub")))
+    return kept.drop("_off_hub", "_no_price", "_known", "_any_hub")
+
+
 def sort_by_price(offers: DataFrame, group: Sequence[str] = SEARCH_FETCH_KEY, name: str = "price_pos") -> DataFrame:
     """Number each fetch's offers cheapest first; 0 and NULL prices count as unknown and go last."""
-    known = F.when(F.col("price") != 0, F.col("price"))
-    keyed = offers.withColumn("_known_price", known)
+    keyed = offers.withColumn("_known_price", known_price(F.col("price")))
     numbered = number_rows(
         keyed,
         [F.col("_known_price").asc_nulls_last(), F.col("item_pos").asc_nulls_last(), F.col("offer_id")],

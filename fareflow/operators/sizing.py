@@ -24,7 +24,8 @@ def spread(df: DataFrame) -> DataFrame:
 
     Large inputs already arrive as many file splits and pass unchanged; a
     small table in one row group would otherwise run its whole Python stage
-    in a single task.
+    in a single task.  For plain table scans: counting the partitions of a join
+    would run it.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -10,14 +10,16 @@ its offers instead of appending.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.operators import collection
-from fareflow.schema import DEFAULT_HUB, OFFERS_PER_SEARCH, SEARCH_KEY
+from fareflow.operators.sizing import spread
+from fareflow.schema import DEFAULT_HUB, OFFER_FIELDS, OFFERS_PER_SEARCH, SEARCH_KEY
 from fareflow.session import work_dir
-from fareflow.sinks import store
+from fareflow.sinks import csv_tree, store
 from fareflow.sinks.fs import committed, remove_own
 from fareflow.sources import pages as P
 
@@ -68,6 +70,7 @@ def collect(
     hub: str = DEFAULT_HUB,
     n: int = OFFERS_PER_SEARCH,
     mode: str = "pending",
+    order_by: Literal["page", "price"] = "page",
 ) -> DataFrame:
     """Collect offers from ``pages`` into ``target``; returns all offers that it holds then.
 
@@ -76,16 +79,18 @@ def collect(
 
     ``mode`` is ``pending`` (skip searches the manifest lists: resuming a
     stopped run), ``newer`` (redo a search only for a newer counting page:
-    pages arriving over time) or ``all``.
+    pages arriving over time) or ``all``.  ``order_by`` says which ``n`` offers
+    a search saves: the first of its page, or the cheapest.
     """
+    pages = spread(pages)
     todo = pending_pages(spark, pages, target) if mode == "pending" else pages
     staging = work_dir(spark, "parsed-pages")
-    P.parse_pages(todo).write.parquet(staging)
+    P.parse_pages(todo, spread_out=True).write.parquet(staging)
     parsed = spark.read.parquet(staging)
     facts = P.page_facts(todo, parsed)
     if mode == "newer":
         facts = _newer_than_manifest(spark, facts, target)
-    offers = collection.collect_offers(facts, parsed, hub, n)
+    offers = collection.collect_offers(facts, parsed, hub, n, order_by)
     searches = facts.select(*SEARCH_KEY).distinct()
     bare = searches.join(offers.select(*SEARCH_KEY).distinct(), SEARCH_KEY, "left_anti")
     store.write_offers(offers.unionByName(bare, allowMissingColumns=True), target.offers)
@@ -96,6 +101,29 @@ def collect(
     return saved
 
 
+def export_pages(
+    spark: SparkSession, pages: DataFrame, root: str, hub: str = DEFAULT_HUB, n: int = OFFERS_PER_SEARCH
+) -> DataFrame:
+    """Write the snapshot tree of ``pages`` under ``root``: one CSV file for every finished search.
+
+    A finished search without offers gets a file with just the header, so that
+    planning sees it as done.  One row per file: the search, ``file`` (below
+    ``root``), the page that counts with its status, and ``n_rows``.  Files are
+    replaced whole, so running it again changes nothing.
+    """
+    staging = work_dir(spark, "parsed-pages")
+    P.parse_pages(pages).write.parquet(staging)
+    parsed = spark.read.parquet(staging)
+    facts = P.page_facts(pages, parsed)
+    offers = collection.collect_offers(facts, parsed, hub, n)
+    records = offers.select("page_id", "item_pos", csv_tree.csv_line([csv_tree.csv_text(f) for f in OFFER_FIELDS]).alias("line"))
+    finished = collection.latest_page_per_search(facts).withColumn("file", csv_tree.file_of_search())
+    about = [*SEARCH_KEY, "page_id", "status"]
+    files = csv_tree.write_files(finished.join(records, "page_id", "left"), root, ["item_pos"], carry=about)
+    remove_own(spark, staging)
+    return files.select(*SEARCH_KEY, "file", "page_id", "status", "n_rows")
+
+
 def _with_offers(rows: DataFrame) -> DataFrame:
     """``rows`` without those that only say that a search had no offers."""
     return rows.filter(F.col("offer_id").isNotNull())
@@ -110,6 +138,4 @@ def read_manifest(spark: SparkSession, target: CollectionStore) -> DataFrame:
 
 
 def offer_columns(df: DataFrame) -> DataFrame:
-    from fareflow.schema import OFFER_FIELDS
-
     return df.select("offer_id", *OFFER_FIELDS, "fetch_date", "item_pos", F.col("page_id"))

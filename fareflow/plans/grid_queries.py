@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareflow.operators import grid
+from fareflow.operators import coverage, grid
 from fareflow.sources.tables import read_table
 
 AS_OF = "2026-03-26"
@@ -63,3 +63,8 @@ def plan_pending_searches(spark: SparkSession, root: str, as_of: str = AS_OF) ->
         read_table(spark, root, "snapshot_files"),
         as_of,
     )
+
+
+def search_coverage_gaps(spark: SparkSession, root: str, days: int = 3) -> DataFrame:
+    """Per run day the searches of the grid that no run of the last ``days`` days finished."""
+    return coverage.search_coverage_gaps(_grid(spark, root), read_table(spark, root, "snapshot_files"), days)

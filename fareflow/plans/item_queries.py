@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareflow.operators import items as ops
+from fareflow.operators import ranking, trends
 from fareflow.schema import SEARCH_KEY
 from fareflow.sources.tables import read_table
 
@@ -41,3 +42,14 @@ def attach_search_context(spark: SparkSession, root: str) -> DataFrame:
 def clean_raw_items(spark: SparkSession, root: str) -> DataFrame:
     """Clean offers from the item texts, rows without number and time dropped."""
     return ops.clean_items(_items(spark, root)).select(*ops.CLEAN_COLUMNS)
+
+
+def select_cheapest_offers(spark: SparkSession, root: str) -> DataFrame:
+    """What each search saves when it looks for low fares: the five cheapest, via the hub if possible."""
+    chosen = ranking.cheapest_per_search(ops.clean_items(_items(spark, root)), id_col="item_id")
+    return chosen.select("item_id", *SEARCH_KEY, "data_get_time", "pos", "flight_no", "transit_city", "price")
+
+
+def extraction_health(spark: SparkSession, root: str) -> DataFrame:
+    """Share of blank texts per fetch day and field, beside that of the fetch day before."""
+    return trends.extraction_health(_items(spark, root))

@@ -176,3 +176,15 @@ def fare_history(spark: SparkSession, root: str) -> DataFrame:
 def project_report(spark: SparkSession, root: str) -> DataFrame:
     """Every offer reduced to the report fields with its itinerary type."""
     return projection.project_report(_offers(spark, root))
+
+
+def recommend_per_window(spark: SparkSession, root: str) -> DataFrame:
+    """A top ten for each three-hour departure window of the day, unknown prices last."""
+    return ranking.recommend_per_window(_offers(spark, root)).select(
+        "window_from", "window_to", "rank", "offer_id", "in_window", "flight_type", *ITINERARY_KEY, "flight_no", "transit_city", "price"
+    )
+
+
+def best_booking_lead(spark: SparkSession, root: str) -> DataFrame:
+    """Per route the median cheapest fare by days left before the flight."""
+    return trends.best_booking_lead(_offers(spark, root))

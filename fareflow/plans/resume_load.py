@@ -1,7 +1,7 @@
 """Loading the snapshot tree in batches that survive stops and restarts.
 
-Each batch takes the oldest files not in the ledger, freezes them in a
-staging table, writes ``loaded/chunk=<id>`` and ``audit/chunk=<id>`` with
+A run deals the files that are not in the ledger to batches once, oldest first,
+and stores that plan.  Each batch freezes its files in a staging table, writes ``loaded/chunk=<id>`` and ``audit/chunk=<id>`` with
 overwrite, and only then records its files in ``ledger/chunk=<id>``.  A run
 stopped anywhere inside a batch leaves that chunk id uncommitted; the next
 run reuses the id and overwrites whatever the stopped attempt wrote, so every
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareflow.operators.grid import DEFAULT_SNAPSHOT_ROOT
+from fareflow.operators.numbering import number_rows
 from fareflow.schema import FILE_AUDIT_SCHEMA, LOADED_SCHEMA
 from fareflow.session import work_dir
 from fareflow.sinks.fs import exists, remove_own
@@ -39,28 +40,31 @@ def load_in_batches(
     """Load pending files ``batch_files`` at a time; stop after ``max_batches``.  Returns batches run."""
     target = target.rstrip("/")
     scanned = tree.scan_tree(files, root).select("path", "modified_at", "content")
+    ledger = _ledger(spark, target)
+    pending = scanned.select("path", "modified_at")
+    pending = pending if ledger is None else pending.join(ledger.select("path"), "path", "left_anti")
+    chunk = 0 if ledger is None else ledger.agg(F.coalesce(F.max("chunk") + 1, F.lit(0))).first()[0]
+    plan = work_dir(spark, "load-plan")
+    batch = F.floor((F.col("place") - 1) / batch_files).cast("int").alias("batch")
+    number_rows(pending, ["modified_at", "path"], name="place").select("path", batch).write.partitionBy("batch").parquet(plan)
+    planned = spark.read.schema("path string, batch int").parquet(plan)
     ran = 0
     while max_batches is None or ran < max_batches:
-        ledger = _ledger(spark, target)
-        pending = scanned if ledger is None else scanned.join(ledger.select("path"), "path", "left_anti")
         # At most ``batch_files`` paths: a bounded list that becomes a pushed
         # ``IN`` filter, so the batch reads only its own files' contents.
-        chosen = [
-            r.path
-            for r in pending.select("path", "modified_at").orderBy("modified_at", "path").limit(batch_files).collect()
-        ]
+        chosen = [r.path for r in planned.filter(F.col("batch") == ran).select("path").collect()]
         if not chosen:
             break
         staging = work_dir(spark, "load-batch")
         scanned.filter(F.col("path").isin(chosen)).write.parquet(staging)
         frozen = spark.read.parquet(staging)
-        chunk = 0 if ledger is None else ledger.agg(F.coalesce(F.max("chunk") + 1, F.lit(0))).first()[0]
         tree.load_tree(frozen).write.mode("overwrite").parquet(f"{target}/loaded/chunk={chunk}")
         tree.audit_tree(frozen).write.mode("overwrite").parquet(f"{target}/audit/chunk={chunk}")
         # One file, so that a stop lists the whole batch or nothing of it.
         frozen.select("path").coalesce(1).write.mode("overwrite").parquet(f"{target}/ledger/chunk={chunk}")
         remove_own(spark, staging)
-        ran += 1
+        ran, chunk = ran + 1, chunk + 1
+    remove_own(spark, plan)
     return ran
 
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareflow.operators import coverage
 from fareflow.operators.items import second_text
 from fareflow.plans import resume_load
 from fareflow.plans.analyze import analyze
 from fareflow.schema import OFFER_FIELDS
 from fareflow.session import work_dir
-from fareflow.sinks.report import run_timestamp
 from fareflow.sources import snapshot_tree as tree
 from fareflow.sources.tables import read_table
 
@@ -85,10 +87,13 @@ def union_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return offers.unionByName(loaded, allowMissingColumns=True)
 
 
-def analyze_snapshot_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Load the tree, rank and de-duplicate its records, save and return the top-ten report."""
+def analyze_snapshot_tree(spark: SparkSession, root: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Load the tree, rank and de-duplicate its records, save and return the top-ten report.
+
+    ``run_ts`` names the saved report; it is the current time by default.
+    """
     loaded = tree.load_tree(_files(spark, root))
-    return analyze(spark, loaded, work_dir(spark, "reports"), run_timestamp(spark))
+    return analyze(spark, loaded, work_dir(spark, "reports"), run_ts or dt.datetime.now())
 
 
 def resume_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
@@ -98,3 +103,8 @@ def resume_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
     resume_load.load_in_batches(spark, files, target, batch_files=100, max_batches=2)
     resume_load.load_in_batches(spark, files, target, batch_files=100)
     return resume_load.read_loaded(spark, target)
+
+
+def reconcile_store_and_tree(spark: SparkSession, root: str) -> DataFrame:
+    """The offer store compared with the snapshot tree, file by file."""
+    return coverage.reconcile_store_and_tree(read_table(spark, root, "offers"), _files(spark, root))

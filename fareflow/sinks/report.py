@@ -35,8 +35,3 @@ def write_report(report: DataFrame, out_root: str, k: int, run_ts: dt.datetime)
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """A written report, in rank order."""
     return spark.read.parquet(path).orderBy("rank")
-
-
-def run_timestamp(spark: SparkSession) -> dt.datetime:
-    """Start time of the Spark application, used as the run timestamp of a job."""
-    return dt.datetime.fromtimestamp(spark.sparkContext.startTime / 1000)

@@ -227,19 +227,21 @@ def _parse_batches(with_items: bool, carried: list[str], columns: list[str]):
     return run
 
 
-def parse_pages(pages: DataFrame, with_items: bool = True, carry: bool = True) -> DataFrame:
+def parse_pages(pages: DataFrame, with_items: bool = True, carry: bool = True, spread_out: bool = False) -> DataFrame:
     """Parse every page once: one page row (``item_pos`` NULL) and one row per item of result pages.
 
     With ``carry`` the search key and fetch times of the page ride along on
     every row, for callers that also need page facts; columns cannot be
     pruned through the Python stage, so item-only callers pass ``carry=False``.
+    A caller that has spread the table before joining it says so in ``spread_out``.
     """
     carried = [c for c in CARRIED if c in pages.columns] if carry else []
     schema = T.StructType(
         [PARSED_SCHEMA["page_id"]] + [pages.schema[c] for c in carried] + PARSED_SCHEMA.fields[1:]
     )
     run = _parse_batches(with_items, carried, [f.name for f in schema.fields])
-    return spread(pages.select("page_id", *carried, "html")).mapInPandas(run, schema)
+    source = pages.select("page_id", *carried, "html")
+    return (source if spread_out else spread(source)).mapInPandas(run, schema)
 
 
 def page_facts(pages: DataFrame, parsed: DataFrame | None = None) -> DataFrame:

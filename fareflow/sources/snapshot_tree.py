@@ -152,6 +152,19 @@ def _loaded_batches(batches):
         yield frame
 
 
+def _files_and_records(batches):
+    columns = [*LOADED_SCHEMA.names, "audit"]
+    for pdf in batches:
+        out = []
+        for path, content in zip(pdf["path"], pdf["content"]):
+            rows, audit = file_rows(path, "", "", content)
+            out.append({"source_file": path, "row_pos": 0, "audit": audit["status"]})
+            out.extend(rows)
+        frame = pd.DataFrame(out, columns=columns, dtype=object)
+        frame["row_pos"] = frame["row_pos"].astype("int32")
+        yield frame
+
+
 def _audit_batches(batches):
     for pdf in batches:
         out = [
@@ -185,6 +198,16 @@ def load_tree(files: DataFrame, root: str = DEFAULT_SNAPSHOT_ROOT) -> DataFrame:
     return spread(scanned).mapInPandas(_loaded_batches, LOADED_SCHEMA)
 
 
+def files_and_records(files: DataFrame, root: str = DEFAULT_SNAPSHOT_ROOT) -> DataFrame:
+    """The records of :func:`load_tree` with one row more for every file, which alone has its status in ``audit``.
+
+    For jobs that need both, so that each file is decoded once.
+    """
+    scanned = scan_tree(files.select("path", "content"), root).select("path", "content")
+    schema = T.StructType([*LOADED_SCHEMA.fields, T.StructField("audit", T.StringType())])
+    return spread(scanned).mapInPandas(_files_and_records, schema)
+
+
 def audit_tree(files: DataFrame, root: str = DEFAULT_SNAPSHOT_ROOT) -> DataFrame:
     """One audit row per in-scope file: ``ok`` with rows, ``empty`` header only, or ``error``."""
     scanned = scan_tree(files.select("path", "content"), root).select("path", "content")

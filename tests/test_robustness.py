@@ -5,13 +5,15 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from fareflow.operators import counts
+from fareflow.functions import price_key
+from fareflow.operators import counts, ranking
 from fareflow.operators.items import second_floor
 from fareflow.plans import collect as collect_job
-from fareflow.plans import sink_queries
+from fareflow.plans import resume_load, sink_queries
 from fareflow.sinks import store
 from fareflow.sources import snapshot_tree
 from fareflow.sources.html_dom import Document, Selector
+from tests.compare import spark_rows
 
 
 def parsed(html: str) -> Document:
@@ -99,3 +101,44 @@ def test_writers_of_empty_tables_return_empty_tables(spark, sf0001, tmp_path):
         spark.read.parquet(f"{sf0001}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     for query in (sink_queries.sink_snapshots, sink_queries.replace_search_results, sink_queries.sink_empty_markers, sink_queries.pages_to_snapshots, sink_queries.resume_page_collection):
         assert query(spark, str(tmp_path)).count() == 0
+
+
+def test_batched_load_stops_and_resumes_without_loading_a_file_twice(spark, sf0001, tmp_path):
+    files = spark.read.parquet(f"{sf0001}/snapshot_files.parquet")
+    target = str(tmp_path / "load")
+    in_scope = snapshot_tree.scan_tree(files).count()
+    assert resume_load.load_in_batches(spark, files, target, batch_files=10, max_batches=2) == 2
+    # A batch that was stopped before its ledger entry leaves rows that no run has confirmed.
+    snapshot_tree.load_tree(files).limit(3).write.parquet(f"{target}/loaded/chunk=2")
+    assert resume_load.load_in_batches(spark, files, target, batch_files=10) == -(-in_scope // 10) - 2
+    assert resume_load.load_in_batches(spark, files, target, batch_files=10) == 0
+    assert spark_rows(resume_load.read_loaded(spark, target)) == spark_rows(snapshot_tree.load_tree(files))
+    assert spark_rows(resume_load.read_audit(spark, target)) == spark_rows(snapshot_tree.audit_tree(files))
+
+
+def test_the_ranking_takes_a_window_and_can_put_unknown_prices_last(spark):
+    # Made-up offers: direct flights of one day, one of them without a price.
+    rows = [(1, "08:00", 0), (2, "09:00", 500), (3, "16:00", 400), (4, "09:30", 300)]
+    offers = spark.createDataFrame(rows, "offer_id long, departure_time string, price long").selectExpr(
+        "*", "'' AS transit_city", "'A' AS departure_city", "'B' AS arrival_city", "DATE'2026-03-01' AS flight_date"
+    )
+
+    def ids(**options) -> list[int]:
+        return [r.offer_id for r in ranking.recommend(offers, **options).orderBy("rank").collect()]
+
+    assert ids() == [3, 1, 4, 2]
+    assert ids(window=(8, 10)) == [1, 4, 2, 3]
+    assert ids(window=(8, 10), price=price_key(F.col("price"), zero_is_missing=True)) == [4, 2, 1, 3]
+
+
+def test_collection_can_save_the_cheapest_offers(spark, sf0001, tmp_path):
+    pages = spark.read.parquet(f"{sf0001}/search_pages.parquet")
+    every = collect_job.collect(spark, pages, collect_job.CollectionStore(str(tmp_path / "every")), n=1000)
+    cheap = collect_job.collect(spark, pages, collect_job.CollectionStore(str(tmp_path / "cheap")), n=2, order_by="price")
+    lowest = {}
+    for r in every.collect():
+        lowest.setdefault(r.page_id, []).append((r.price == 0, r.price, r.item_pos))
+    got = {}
+    for r in cheap.collect():
+        got.setdefault(r.page_id, []).append((r.price == 0, r.price, r.item_pos))
+    assert got and {k: sorted(v) for k, v in got.items()} == {k: sorted(v)[:2] for k, v in lowest.items()}

@@ -13,10 +13,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from fareflow.operators import ranking
+from fareflow.operators import collection, coverage, ranking
 from fareflow.operators.dedup import latest_fetch_only
+from fareflow.operators.grid import pending_searches
+from fareflow.plans import collect as collect_job
 from fareflow.schema import OFFER_FIELDS, OFFER_SCHEMA, SEARCH_KEY
 from fareflow.sinks import csv_tree, report, store
+from fareflow.sources import pages as P
 from fareflow.sources import snapshot_tree as tree
 from fareflow.sources.tables import read_table
 from tests.compare import spark_rows
@@ -108,3 +111,65 @@ def test_empty_report_writes_nothing(spark, offers, tmp_path):
     top = ranking.report(ranking.recommend(offers.limit(0)))
     assert report.write_report(top, f"file:{tmp_path}/reports", 10, dt.datetime(2026, 1, 1)) is None
     assert not os.path.exists(f"{tmp_path}/reports")
+
+
+def tree_files(root) -> list[str]:
+    return sorted(os.path.relpath(os.path.join(at, f), root) for at, _, names in os.walk(root) for f in names if f.endswith("csv") or "." not in f)
+
+
+def test_a_failed_export_leaves_nothing_half_written(spark, offers, tmp_path):
+    one = offers.filter(F.col("offer_id") == offers.first()["offer_id"])
+    file = one.select(csv_tree.file_of_search()).first()[0]
+    blocker = tmp_path / "tree" / file / "occupied"
+    blocker.mkdir(parents=True)  # a folder where the file should go
+    with pytest.raises(Exception, match="(?i)directory|rename"):
+        csv_tree.export_tree(one, str(tmp_path / "tree"))
+    assert os.listdir(tmp_path) == ["tree"] and tree_files(tmp_path / "tree") == []
+
+
+def test_records_with_quotes_and_line_ends_come_back(spark, offers, tmp_path):
+    # Made-up values for the test.
+    odd = offers.limit(1).withColumns({"airline_name": F.lit('a "b", c'), "duration": F.lit("1\r\n2"), "aircraft_type": F.lit("x\ny")})
+    root = f"file:{tmp_path}/tree"
+    csv_tree.export_tree(odd, root)
+    row = tree.load_tree(tree.read_files(spark, root), root).first()
+    assert (row["airline_name"], row["duration"], row["aircraft_type"]) == ('a "b", c', "1\r\n2", "x\ny")
+
+
+def test_an_exported_store_equals_its_tree(spark, offers, tmp_path):
+    root = f"file:{tmp_path}/tree"
+    written = csv_tree.export_tree(offers, root).count()
+    files = tree.read_files(spark, root)
+    same = coverage.reconcile_store_and_tree(offers, files, root)
+    assert {(r["status"], r["count"]) for r in same.groupBy("status").count().collect()} == {("same", written)}
+    assert same.filter("n_store != n_tree").isEmpty()
+    # One file lost, one broken, one of another store, one with a record twice.
+    paths = [r.path for r in files.select("path").orderBy("path").take(4)]
+    change = F.col("path")
+    broken = files.filter(change != paths[0]).select(
+        F.when(change == paths[2], F.concat(change, F.lit("-new.csv"))).otherwise(change).alias("path"),
+        F.when(change == paths[1], F.lit(b"\xff\xff")).when(
+            change == paths[3], F.concat("content", F.element_at(F.split(F.decode("content", "UTF-8"), "\n", 2), 2).cast("binary"))
+        ).otherwise(F.col("content")).alias("content"),
+    )
+    found = {r.path: r.status for r in coverage.reconcile_store_and_tree(offers, broken, root).filter("status != 'same'").collect()}
+    assert found == {
+        paths[0]: "store_only", paths[1]: "unreadable", paths[2]: "store_only", paths[2] + "-new.csv": "tree_only", paths[3]: "different"
+    }
+
+
+def test_collected_pages_leave_no_finished_search_pending(spark, tmp_path):
+    pages = read_table(spark, os.path.join(data_dir(), "sf0.01"), "search_pages")
+    root = f"file:{tmp_path}/tree"
+    first = collect_job.export_pages(spark, pages, root)
+    assert spark_rows(first) == spark_rows(collect_job.export_pages(spark, pages, root))
+    finished = collection.latest_page_per_search(P.page_facts(pages))
+    assert spark_rows(first.select(*SEARCH_KEY, "page_id", "status")) == spark_rows(finished.select(*SEARCH_KEY, "page_id", "status"))
+    rows = first.collect()
+    assert {r.n_rows for r in rows} >= {0, 5} and all(r.n_rows == 0 for r in rows if r.status == "no_results")
+    files = tree.read_files(spark, root)
+    audit = {r.path: (r.status, r.n_rows) for r in tree.audit_tree(files, root).collect()}
+    assert audit == {f"{root}/{r.file}": ("ok" if r.n_rows else "empty", r.n_rows) for r in rows}
+    day = rows[0].fetch_date
+    grid = first.filter(F.col("fetch_date") == day).select("departure_city", "arrival_city", "flight_date")
+    assert grid.count() > 0 and pending_searches(grid, files, day, root).isEmpty()
