@@ -29,7 +29,7 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def with_pieces(docs: DataFrame, model: bytes, batch_chars: int = 1_000_000) -> DataFrame:
+def with_pieces(docs: DataFrame, model: bytes, batch_chars: int = 2_000_000) -> DataFrame:
     """doc_id, ``pieces`` (ids), ``n_pieces`` and ``restored``: whether the ids decode to the text again.
 
     Null and empty texts have no pieces.  The space mark U+2581 in a text counts
@@ -52,7 +52,7 @@ def with_pieces(docs: DataFrame, model: bytes, batch_chars: int = 1_000_000) ->
                     }
                 ).astype({"doc_id": "Int64"})
 
-    return with_small_batches(docs).select("doc_id", "text").mapInPandas(encode, "doc_id long, pieces array<int>, n_pieces long, restored boolean")
+    return with_small_batches(docs, 3_000).select("doc_id", "text").mapInPandas(encode, "doc_id long, pieces array<int>, n_pieces long, restored boolean")
 
 
 def from_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
