@@ -6,6 +6,11 @@ stand, and each such gap multiplies its weight by ``DECAY``.  So "idiot",
 "id.iot" and "i d i o t" share most of their features.  Letters count without
 case and accents; digits and punctuation never match, but can be gaps.
 
+Windows begin at every word, and at every letter of an unbroken run that is too
+long for one window, such as a link, a chain of hyphens or text in a script
+without spaces.  Each window begins with a blank, so an insult has the same
+features wherever it stands.
+
 Training picks landmark windows, maps all windows to their kernel values with
 the landmarks (Nystroem), and fits a linear machine there.  Since the kernel is
 a plain sum over subsequences, the trained machine folds into one table of
@@ -67,12 +72,26 @@ def blocked() -> np.ndarray:
     return ((n & 31) == 0) | ((n >> 5 & 31) == 0) | ((n >> 10 & 31) == 0) | ((n >> 15) == 0)
 
 
+def beginnings(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions just before all words, and just before all other letters of the runs that exceed a window."""
+    space = codes == SPACE
+    words = np.flatnonzero(space[:-1] & ~space[1:])
+    place = np.arange(len(codes), dtype=np.int32)
+    place[(codes == 0) | space] = 0
+    length = np.maximum(np.maximum.reduceat(place, words) - words, 0)  # up to the run's last letter
+    far = length >= WIDTH
+    steps = length[far] - 1
+    within = np.repeat(words[far] + 1 - np.cumsum(steps) + steps, steps) + np.arange(steps.sum())
+    return words, within[codes[within + 1] != 0]
+
+
 def window_scores(codes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all word beginnings and the machine's value of the window from there.
+    """Positions where windows begin, in order, and the machine's value of each.
 
-    A window is ``WIDTH`` characters from the white space before a word.
+    A window is a blank and the ``WIDTH`` - 1 characters behind its position.
     """
-    at, scores = [], []
+    words, within = beginnings(codes)
+    scores, inner = np.empty(len(words)), np.empty(len(within))
     for lo in range(0, len(codes), CHUNK):
         part = codes[lo : lo + CHUNK + WIDTH]
         if len(part) < WIDTH:
@@ -81,11 +100,18 @@ def window_scores(codes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, n
         for index, w in subsequences(part):
             value += np.float32(w) * weights[index]
         total = np.concatenate([[0.0], np.cumsum(value, dtype=np.float64)])
-        last = min(CHUNK, len(part) - WIDTH + 1)
-        begin = np.flatnonzero((part[:last] == SPACE) & (part[1 : last + 1] != SPACE))
-        at.append(begin + lo)
-        scores.append(total[begin + WIDTH - 6] - total[begin])
-    return np.concatenate(at), np.concatenate(scores)
+        own = slice(*np.searchsorted(words, [lo, lo + CHUNK]))
+        begin = words[own] - lo
+        scores[own] = total[begin + WIDTH - 6] - total[begin]
+        own = slice(*np.searchsorted(within, [lo, lo + CHUNK]))
+        begin = within[own] - lo
+        inner[own] = total[begin + WIDTH - 6] - total[begin + 1]
+        for a, b, c, w in STEPS:
+            index = (SPACE << 15) | (part[begin + a] << 10) | (part[begin + a + b] << 5) | part[begin + a + b + c]
+            inner[own] += np.float32(w) * weights[index]
+    at = np.concatenate([words, within])
+    order = np.argsort(at, kind="stable")
+    return at[order], np.concatenate([scores, inner])[order]
 
 
 def best_windows(texts: list[str], weights: np.ndarray) -> np.ndarray:
@@ -115,7 +141,9 @@ def _top_at_once(texts: list[str], weights: np.ndarray, most: int) -> tuple[np.n
     order = np.lexsort((at, -scores, owner))
     place = np.arange(len(order)) - np.searchsorted(owner[order], owner[order])
     picked = order[place < most]
-    return codes[at[picked][:, None] + np.arange(WIDTH)], owner[picked]
+    windows = codes[at[picked][:, None] + np.arange(WIDTH)]
+    windows[:, 0] = SPACE
+    return windows, owner[picked]
 
 
 def _features(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

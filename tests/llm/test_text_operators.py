@@ -103,6 +103,14 @@ def test_toxicity_finds_held_out_and_disguised_insults():
     assert plain > 0.7 and gapped > 10 * empty
 
 
+def test_toxicity_reaches_every_part_of_an_unbroken_run():
+    """The links, chains and texts without spaces are made up."""
+    model = toxicity.fit(*labelled(insult, 900, 1), share=0.25)
+    frames = ["http://on.at/thener/anre/{}/eded", "thener-on-anre-hein-{}-eded", "的一是不了人我在有他这中大来上{}国和地", "thenerononanreheined{}"]
+    assert (model.score([f.format("blockhead") for f in frames]) > 0.7).all()
+    assert (model.score([f.format("ononreti") for f in frames]) < 0.3).all()
+
+
 def test_toxicity_of_odd_tables(spark):
     docs = spark.createDataFrame([(1, None, 5.0), (None, "x", 1.0), (2, "y " * 50_000, None)], "doc_id long, text string, score double")
     none = spark.createDataFrame([], "doc_id long, toxic int")
