@@ -41,7 +41,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 _tables: dict[str, np.ndarray] = {}
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_tables.get("up", ())) < n:
         _tables["up"], _tables["down"] = _powers(BASE, n), _powers(INVERSE, n)
     return _tables["up"], _tables["down"]
@@ -60,7 +60,7 @@ def words_of(texts: list[str], values: np.ndarray) -> tuple[np.ndarray, np.ndarr
         while hi < len(buffer) and values[buffer[hi - 1]]:  # never cut inside a word
             hi += 1
         v = values[buffer[lo:hi]]
-        up, down = _power_tables(max(len(v), CHUNK + 4096))
+        up, down = power_tables(max(len(v), CHUNK + 4096))
         inside = np.zeros(len(v) + 2, dtype=np.int8)
         inside[1:-1] = v != 0
         turns = np.flatnonzero(np.diff(inside))
