@@ -187,7 +187,8 @@ def repeats(texts: DataFrame, span: int = SPAN, keys: tuple[int, ...] = KEYS, sh
         F.sum("n").alias("of"), F.min("piece").alias("low"), F.max("piece").alias("high"), F.sum("windows").alias("size")
     )
     mixed = (F.col("low") != F.col("high")).alias("mixed")
-    files = files.where(F.col("of") > 1).select("file", mixed, (F.col("size") > shard).alias("large"))
+    # Written first, so that the join below shuffles both sides itself and can split a file with very many pieces.
+    files = written(files.where(F.col("of") > 1).select("file", mixed, (F.col("size") > shard).alias("large")), "files")
     shared = written(pieces.join(files, "file"), "shared-pieces")
     whole = shared.where("NOT mixed").select("id", "check", F.col("start").alias("a"), (F.col("start") + F.col("windows")).alias("b"))
     if keys[0] == span:  # A file is one string.
