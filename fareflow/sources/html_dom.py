@@ -1,8 +1,9 @@
 """A small browser-like DOM for stored result pages, built on ``html.parser``.
 
 It applies the tree-building rules the pages rely on (void elements, implied
-ends of ``<p>`` and ``<li>``, end tags closing open descendants, script and
-style text kept out of the markup, comments dropped) and matches the CSS
+ends, end tags that count only within their scope, misnested links and bold
+text, content that tables push out, script and style text kept out of the
+markup, comments dropped) and matches the CSS
 selector forms used by the extraction: tag, ``.class``, ``#id``,
 ``[attr]``, ``[attr="v"]``, ``[attr*="v"]``, ``[attr^="v"]``, ``[attr$="v"]``,
 descendant combinators and comma groups.  Element text approximates what a
@@ -25,12 +26,23 @@ CLOSES_P = frozenset(
     "h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre section table ul li dd dt".split()
 )
 P_SCOPE_STOP = frozenset("button table td th html caption marquee object applet template".split())
-LI_SCOPE_STOP = frozenset("ul ol table html".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements whose end tag leaves blocks inside them open.
+FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+# No end tag reaches an element outside these.
+SCOPE_STOP = frozenset("applet caption html marquee object table td template th".split())
 BLOCK = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table "
     "tbody thead tfoot tr td th ul".split()
 )
+# An end tag of any other element does not reach beyond one of these.
+SPECIAL = BLOCK | frozenset(
+    "applet button caption colgroup iframe listing marquee noembed noframes noscript object plaintext script search "
+    "select style template textarea title xmp".split()
+)
+# An open <li>, <dt> or <dd> ends at the next one, unless one of these lies between.
+ITEM_STOP = SPECIAL - frozenset("address div p li dt dd".split())
 NOT_RENDERED = frozenset("script style template noscript noembed noframes iframe head title".split())
 # Elements whose content is text, never markup.
 TEXT_ONLY = tuple("script style textarea title iframe noscript noembed noframes xmp".split())
@@ -44,6 +56,10 @@ TABLE_CLOSES = {
     "tfoot": ("tbody", "thead", "tfoot"),
 }
 TABLE_SCOPE_STOP = frozenset("table template html".split())
+TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
+# Where only rows and cells may stand, and what else may; a browser puts other elements before the table.
+TABLE_FRAME = frozenset("table tbody tfoot thead tr".split())
+IN_TABLE_FRAME = TABLE_PARTS - {"table"} | frozenset("col colgroup form script style template".split())
 COMMENT_END = re.compile(r"--!?>")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 HIDDEN_RULE = re.compile(r"\.([A-Za-z_][\w-]*)\s*\{[^}]*display\s*:\s*none", re.I)
@@ -65,6 +81,13 @@ class Element:
         self.pos = -1
         self.end = -1
 
+    def adopt(self, children: list) -> None:
+        """Append ``children``, which belong to this element from now on."""
+        self.children.extend(children)
+        for c in children:
+            if isinstance(c, Element):
+                c.parent = self
+
     def iter(self):
         """This element and its descendant elements in document order."""
         stack = [self]
@@ -104,39 +127,78 @@ class _Builder(HTMLParser):
     def _close_to(self, index: int) -> None:
         del self.stack[index:]
 
-    def _find_open(self, tag: str, stops: frozenset) -> int:
+    def _find_open(self, tags: str | frozenset, stops: frozenset) -> int:
+        """The innermost open element among ``tags`` with none of ``stops`` further in; -1 if there is none."""
         for i in range(len(self.stack) - 1, 0, -1):
             t = self.stack[i].tag
-            if t == tag:
+            if t == tags or (t in tags and tags is HEADINGS):
                 return i
             if t in stops:
                 return -1
         return -1
 
+    def _close(self, tags: str | frozenset, stops: frozenset) -> None:
+        i = self._find_open(tags, stops)
+        if i > 0:
+            self._close_to(i)
+
+    def _end_formatting(self, tag: str) -> None:
+        """End ``tag`` and leave a block inside it open.
+
+        The block moves out of the ended element, and what it holds so far is
+        wrapped in a copy of that element.
+        """
+        i = self._find_open(tag, SCOPE_STOP)
+        if i < 0:
+            return
+        at = next((k for k in range(i + 1, len(self.stack)) if self.stack[k].tag in SPECIAL), None)
+        if at is None:
+            self._close_to(i)
+            return
+        ended, block = self.stack[i], self.stack[at]
+        block.parent.children.remove(block)
+        inner = Element(tag, ended.attrs, block)
+        inner.adopt(block.children)
+        block.children = [inner]
+        moved, still_open = block, []
+        for node in reversed(self.stack[i + 1 : at]):
+            if node.tag in FORMATTING:
+                outer = Element(node.tag, node.attrs, None)
+                outer.adopt([moved])
+                moved = outer
+                still_open.insert(0, outer)
+        self.stack[i - 1].adopt([moved])
+        self.stack[i:at] = still_open
+
     def handle_starttag(self, tag, attrs):
         if tag in CLOSES_P:
-            i = self._find_open("p", P_SCOPE_STOP)
-            if i > 0:
-                self._close_to(i)
+            self._close("p", P_SCOPE_STOP)
         if tag == "li":
-            i = self._find_open("li", LI_SCOPE_STOP)
-            if i > 0:
-                self._close_to(i)
+            self._close("li", ITEM_STOP)
         elif tag in ("dd", "dt"):
             for other in ("dd", "dt"):
-                i = self._find_open(other, frozenset(["dl", "html"]))
-                if i > 0:
-                    self._close_to(i)
+                self._close(other, ITEM_STOP)
+        elif tag == "a":
+            self._end_formatting("a")
+        elif tag == "button":
+            self._close("button", SCOPE_STOP)
+        elif tag in HEADINGS and self.stack[-1].tag in HEADINGS:
+            self.stack.pop()
+        elif tag in ("option", "optgroup") and self.stack[-1].tag == "option":
+            self.stack.pop()
         for other in TABLE_CLOSES.get(tag, ()):
-            i = self._find_open(other, TABLE_SCOPE_STOP)
-            if i > 0:
-                self._close_to(i)
+            self._close(other, TABLE_SCOPE_STOP)
         parent = self.stack[-1]
         first = {}
         for name, value in attrs:  # a repeated attribute keeps its first value
             first.setdefault(name, "" if value is None else value)
         node = Element(tag, first, parent)
-        parent.children.append(node)
+        table = self._find_open("table", frozenset()) if parent.tag in TABLE_FRAME and tag not in IN_TABLE_FRAME else -1
+        if table > 0:
+            node.parent = self.stack[table].parent
+            node.parent.children.insert(node.parent.children.index(self.stack[table]), node)
+        else:
+            parent.children.append(node)
         if tag not in VOID:
             self.stack.append(node)
 
@@ -144,12 +206,20 @@ class _Builder(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        if tag in VOID:
+        if tag in VOID or tag in ("body", "html"):  # what follows still belongs to the body
             return
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                self._close_to(i)
-                return
+        if tag in FORMATTING:
+            self._end_formatting(tag)
+        elif tag in HEADINGS:
+            self._close(HEADINGS, SCOPE_STOP)
+        elif tag in TABLE_PARTS:
+            self._close(tag, TABLE_SCOPE_STOP)
+        elif tag == "li":
+            self._close(tag, SCOPE_STOP | {"ol", "ul"})
+        elif tag == "p":
+            self._close(tag, P_SCOPE_STOP)
+        else:
+            self._close(tag, SCOPE_STOP if tag in SPECIAL else SPECIAL)
 
     def handle_data(self, data):
         top = self.stack[-1]

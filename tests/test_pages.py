@@ -161,3 +161,37 @@ def test_latest_page_matches_pandas(stored):
         for r in page_queries.latest_page_per_search(spark, root).collect()
     }
     assert got == want
+
+
+ITEM = '<div class="flight-item">{}</div>'
+
+
+@pytest.mark.parametrize(
+    "html, n_items, price",
+    [
+        # A second link ends the first, so the item is no part of the notice.
+        ('<a class="shortcut">x<a class="flight-item">y<span class="price">5</span></a>', 1, "5"),
+        # An end tag in a cell does not reach a block outside the table.
+        (f'<div class="modal"><table><tr><td></div></td></tr></table>{ITEM.format("x")}</div>', 0, None),
+        # The end of bold text leaves the item inside it open.
+        ('<b><div class="flight-item">x</b><span class="price">5</span></div>', 1, "5"),
+        ('<b><i><div class="flight-item">x</b><span class="price">5</span></div></i>', 1, "5"),
+        # The end of an inline element does not end a block inside it.
+        ('<span><div class="flight-item">x</span><span class="price">5</span></div>', 1, "5"),
+        # Buttons, options and headings end an open one of their kind.
+        ('<button class="shortcut">x<button class="flight-item"><span class="price">5</span></button>', 1, "5"),
+        ('<h3 class="shareline">x<h2 class="flight-item"><span class="price">5</span></h3>', 1, "5"),
+        # A list item ends at the next one, but not inside a list or section of its own.
+        ('<ul><li class="modal">x<li class="flight-item"><span class="price">5</span></ul>', 1, "5"),
+        ('<li class="modal"><section><li class="flight-item">x</section>', 0, None),
+        # A table pushes out what stands between its rows.
+        ('<table class="modal"><tr><div class="flight-item"><span class="price">5</span></div></tr></table>', 1, "5"),
+        # What follows the end of the body still belongs to the open dialog.
+        (f'<div class="dialog"></body>{ITEM.format("x")}', 0, None),
+    ],
+)
+def test_misnested_markup_is_read_as_browsers_do(html, n_items, price):
+    """Made-up fragments; the expected trees follow the HTML standard's parsing rules."""
+    status, _, _, _, items = P.parse_page(f'<div class="flight-list"></div>{html}', P.PageRules())
+    assert status == "results" and len(items) == n_items
+    assert [next(filter(None, fields["price_text"]), None) for fields, _ in items] == [price] * n_items
