@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.functions import depart_clock, in_window, itinerary_key_text
-from fareflow.operators import counts, dedup, projection, ranking, trends
+from fareflow.operators import counts, dedup, fare_levels, places, projection, ranking, tradeoffs, trends
 from fareflow.schema import ITINERARY_KEY, SEARCH_FETCH_KEY
+from fareflow.session import work_dir
 from fareflow.sources.tables import read_table
 
 
@@ -188,3 +189,32 @@ def recommend_per_window(spark: SparkSession, root: str) -> DataFrame:
 def best_booking_lead(spark: SparkSession, root: str) -> DataFrame:
     """Per route the median cheapest fare by days left before the flight."""
     return trends.best_booking_lead(_offers(spark, root))
+
+
+def best_tradeoffs(spark: SparkSession, root: str) -> DataFrame:
+    """Per route and flight date the offers that none beats on price, duration and departure time together."""
+    return tradeoffs.best_tradeoffs(_offers(spark, root))
+
+
+def fare_at_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """For each stored page the fare last known before it was fetched."""
+    return fare_levels.fare_at_fetch(read_table(spark, root, "search_pages"), _offers(spark, root))
+
+
+def fare_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """Per route the spans of fetch days over which the fare keeps its level."""
+    return fare_levels.fare_change_points(_offers(spark, root))
+
+
+def fare_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Fare quantiles per route, month and over all days, answered from stored daily summaries."""
+    store = work_dir(spark, "fare-summaries")
+    fare_levels.store_fare_summaries(_offers(spark, root), store)
+    summaries = spark.read.parquet(store)
+    return fare_levels.fare_quantiles(summaries, fare_levels.months_and_all(summaries))
+
+
+def repair_transit_city(spark: SparkSession, root: str) -> DataFrame:
+    """The city that each offer's connection text begins with."""
+    offers = _offers(spark, root).select("offer_id", "transit_city")
+    return places.repair_transit_city(offers, read_table(spark, root, "city_codes"))

@@ -142,14 +142,8 @@ def strip_noise(doc: Document, noise: frozenset) -> tuple[int, int]:
     return n_removed, n_items
 
 
-def parse_page(html: str | None, rules: PageRules, with_items: bool = True):
-    """``(status, n_removed, n_items_removed, item_selector, items)`` of one page.
-
-    ``items`` holds, per item, a dict of field -> candidate texts (stopping at
-    the first non-blank one) and the transfer text (None when absent).
-    """
-    if not html:
-        return "error", 0, 0, None, []
+def open_page(html: str, rules: PageRules) -> tuple[Document, str, int, int]:
+    """The page without its noise blocks, its status, and how many blocks and flight items went."""
     doc = Document(html)
     doc.index()
     blocked = any(doc.any_match(sel) for sel in rules.gate)
@@ -163,6 +157,18 @@ def parse_page(html: str | None, rules: PageRules, with_items: bool = True):
         status = "no_results"
     else:
         status = "error"
+    return doc, status, n_removed, n_items_removed
+
+
+def parse_page(html: str | None, rules: PageRules, with_items: bool = True):
+    """``(status, n_removed, n_items_removed, item_selector, items)`` of one page.
+
+    ``items`` holds, per item, a dict of field -> candidate texts (stopping at
+    the first non-blank one) and the transfer text (None when absent).
+    """
+    if not html:
+        return "error", 0, 0, None, []
+    doc, status, n_removed, n_items_removed = open_page(html, rules)
     if status != "results" or not with_items:
         return status, n_removed, n_items_removed, None, []
     chosen, found = None, []
