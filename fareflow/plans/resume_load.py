@@ -1,7 +1,8 @@
 """Loading the snapshot tree in batches that survive stops and restarts.
 
 A run deals the files that are not in the ledger to batches once, oldest first,
-and stores that plan.  Each batch freezes its files in a staging table, writes ``loaded/chunk=<id>`` and ``audit/chunk=<id>`` with
+and stores the files' contents by batch in one pass, so a run opens every file
+once, however many batches it has.  Each batch then writes ``loaded/chunk=<id>`` and ``audit/chunk=<id>`` with
 overwrite, and only then records its files in ``ledger/chunk=<id>``.  A run
 stopped anywhere inside a batch leaves that chunk id uncommitted; the next
 run reuses the id and overwrites whatever the stopped attempt wrote, so every
@@ -44,28 +45,23 @@ def load_in_batches(
     pending = scanned.select("path", "modified_at")
     pending = pending if ledger is None else pending.join(ledger.select("path"), "path", "left_anti")
     chunk = 0 if ledger is None else ledger.agg(F.coalesce(F.max("chunk") + 1, F.lit(0))).first()[0]
-    plan = work_dir(spark, "load-plan")
-    batch = F.floor((F.col("place") - 1) / batch_files).cast("int").alias("batch")
-    number_rows(pending, ["modified_at", "path"], name="place").select("path", batch).write.partitionBy("batch").parquet(plan)
-    planned = spark.read.schema("path string, batch int").parquet(plan)
-    ran = 0
-    while max_batches is None or ran < max_batches:
-        # At most ``batch_files`` paths: a bounded list that becomes a pushed
-        # ``IN`` filter, so the batch reads only its own files' contents.
-        chosen = [r.path for r in planned.filter(F.col("batch") == ran).select("path").collect()]
-        if not chosen:
-            break
-        staging = work_dir(spark, "load-batch")
-        scanned.filter(F.col("path").isin(chosen)).write.parquet(staging)
-        frozen = spark.read.parquet(staging)
-        tree.load_tree(frozen).write.mode("overwrite").parquet(f"{target}/loaded/chunk={chunk}")
-        tree.audit_tree(frozen).write.mode("overwrite").parquet(f"{target}/audit/chunk={chunk}")
+    place = F.floor((F.col("place") - 1) / batch_files).cast("int")
+    planned = number_rows(pending.dropDuplicates(["path"]), ["modified_at", "path"], name="place").select(
+        "path", place.alias("batch")
+    )
+    planned = planned if max_batches is None else planned.where(F.col("batch") < max_batches)
+    staged = work_dir(spark, "load-batches")
+    scanned.join(planned, "path").hint("rebalance", "batch").write.partitionBy("batch").parquet(staged)
+    stored = spark.read.schema(T.StructType([*scanned.schema.fields, T.StructField("batch", T.IntegerType())])).parquet(staged)
+    batches = stored.agg(F.coalesce(F.max("batch") + 1, F.lit(0))).first()[0]
+    for batch in range(batches):
+        own = stored.where(F.col("batch") == batch).drop("batch")
+        tree.load_tree(own, root).write.mode("overwrite").parquet(f"{target}/loaded/chunk={chunk + batch}")
+        tree.audit_tree(own, root).write.mode("overwrite").parquet(f"{target}/audit/chunk={chunk + batch}")
         # One file, so that a stop lists the whole batch or nothing of it.
-        frozen.select("path").coalesce(1).write.mode("overwrite").parquet(f"{target}/ledger/chunk={chunk}")
-        remove_own(spark, staging)
-        ran, chunk = ran + 1, chunk + 1
-    remove_own(spark, plan)
-    return ran
+        own.select("path").coalesce(1).write.mode("overwrite").parquet(f"{target}/ledger/chunk={chunk + batch}")
+    remove_own(spark, staged)
+    return batches
 
 
 def _committed(spark: SparkSession, target: str, name: str, schema) -> DataFrame:

@@ -5,6 +5,7 @@ reader against a plain per-file decode of the stored ``snapshot_files``.
 """
 
 import csv
+import datetime as dt
 import io
 import os
 import re
@@ -12,9 +13,11 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareflow.schema import SNAPSHOT_HEADERS
+from fareflow.plans import resume_load, tree_queries
+from fareflow.schema import OFFER_FIELDS, SNAPSHOT_HEADERS
 from fareflow.sources import snapshot_tree as tree
 from tests.conftest import data_dir
 
@@ -159,3 +162,34 @@ def test_row_counts_match_plain_decode(spark, scale):
     got = Counter({r.source_file: r.n for r in tree.load_tree(files).groupBy("source_file").count()
                   .withColumnRenamed("count", "n").collect()})
     assert got == want
+
+
+def test_a_batched_load_opens_every_file_once(spark, tmp_path):
+    opened = spark.sparkContext.accumulator(0)
+
+    def content(path: str) -> bytes:
+        opened.add(1)
+        return csv_bytes(["flight_no"], [[path[-5]]])
+
+    paths = [(f"{ROOT}/2026-04-06/2026-03-2{i}/a-b.csv", i) for i in range(9)]
+    files = spark.createDataFrame(paths, "path string, modified_at int")
+    files = files.withColumn("content", F.udf(content, "binary")("path"))
+    assert resume_load.load_in_batches(spark, files, str(tmp_path), batch_files=2, root=ROOT) == 5
+    assert opened.value == 9 and resume_load.read_loaded(spark, str(tmp_path)).count() == 9
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_union_holds_both_sides_as_text(spark, scale):
+    root = os.path.join(data_dir(), scale)
+
+    def text(value):
+        if isinstance(value, dt.datetime):
+            return value.strftime("%Y-%m-%d %H:%M:%S")
+        return None if value is None else str(value)
+
+    offers = pq.read_table(f"{root}/offers.parquet").to_pylist()
+    want = Counter(("offers", o["offer_id"], None, None, *[text(o[f]) for f in OFFER_FIELDS]) for o in offers)
+    loaded = tree_queries.load_snapshot_tree(spark, root).collect()
+    want += Counter(("files", None, r["source_file"], r["row_pos"], *[r[f] for f in OFFER_FIELDS]) for r in loaded)
+    got = tree_queries.union_snapshots(spark, root)
+    assert Counter(tuple(r) for r in got.select("source", "offer_id", "source_file", "row_pos", *OFFER_FIELDS).collect()) == want
