@@ -22,10 +22,14 @@ from itertools import islice
 
 import numpy as np
 
+from fareflow.llm.wordhash import mix
+
 SPACE = "▁"
 #: A run of spaces belongs to the word after it; no piece holds a line end.
 WORD = re.compile(r" *[^ \n]+|\n| +")
 NEVER = np.int64(2) ** 40
+#: Words of more bytes are relaxed one after the other; shorter ones all at once, byte by byte.
+LONG = 300
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -172,11 +176,20 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
     end = start + length
     reach = end - begins[word]
     by_end = np.argsort(reach, kind="stable")
+    is_long = sizes > LONG
+    by_word = np.flatnonzero(is_long[word])
+    by_word = by_word[np.argsort(word[by_word], kind="stable")]
+    steps = []
+    for w in np.flatnonzero(is_long):
+        own = by_word[slice(*np.searchsorted(word[by_word], [w, w + 1]))]
+        found = _long_word(start[own], piece[own], end[own], int(begins[w]), int(begins[w] + sizes[w]), none, vocabulary)
+        steps.append((np.full(len(found[0]), w), *found))
+    by_end = by_end[~is_long[word[by_end]]]
     start, piece, end, first = start[by_end], piece[by_end], end[by_end], (start == begins[word])[by_end]
     last = np.full(len(buffer) + 1, -1, dtype=np.int64)
     came = np.zeros(len(buffer) + 1, dtype=np.int64)
     cuts = np.flatnonzero(np.diff(reach[by_end], prepend=-1))
-    for lo, hi in zip(cuts, [*cuts[1:], len(start)], strict=True):
+    for lo, hi in zip(cuts, np.append(cuts, len(start))[1:], strict=True):
         s, p = start[lo:hi], piece[lo:hi]
         before = last[s]
         good = first[lo:hi] | ((before >= 0) & ((p == none) | (before == none)))
@@ -185,8 +198,7 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
             good[ask] = vocabulary.follows(before[ask], p[ask])
         last[end[lo:hi][good]], came[end[lo:hi][good]] = p[good], s[good]
     # Walk all words back from their ends at once.
-    at, steps, alive = begins + sizes, [], np.arange(len(words))
-    alive = alive[sizes > 0]
+    at, alive = begins + sizes, np.flatnonzero((sizes > 0) & ~is_long)
     at = at[alive]
     while len(alive):
         steps.append((alive, last[at], came[at], at))
@@ -203,6 +215,48 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
     return out, np.bincount(owner, weights=count, minlength=len(words)).astype(np.int64)
 
 
+def _long_word(
+    start: np.ndarray, piece: np.ndarray, end: np.ndarray, first: int, final: int, none: int, vocabulary: Vocabulary
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pieces of one long word, and where each begins and ends.
+
+    Which pieces can follow each other is asked once for all of them, so the
+    edges are then relaxed by plain look-ups.  Places where the same pieces end
+    and begin need one question between them.
+    """
+    by_start, by_end = np.argsort(start, kind="stable"), np.argsort(end, kind="stable")
+    here, opens, n_opens = np.unique(start[by_start], return_index=True, return_counts=True)
+    there, closes, n_closes = np.unique(end[by_end], return_index=True, return_counts=True)
+    at, i, j = np.intersect1d(here, there, assume_unique=True, return_indices=True)
+    if len(at):
+        mark = mix(piece.astype(np.uint64) + np.uint64(1))
+        begun, ended = np.add.reduceat(mark[by_start], opens)[i], np.add.reduceat(mark[by_end], closes)[j]
+        _, kinds = np.unique(mix(begun) + ended, return_index=True)
+        i, j = i[kinds], j[kinds]
+        right = by_start[ranges(opens[i], n_opens[i])]
+        before = np.repeat(j, n_opens[i])
+        left = by_end[ranges(closes[before], n_closes[before])]
+        keys = np.unique(piece[left] * (none + 1) + np.repeat(piece[right], n_closes[before]))
+        keys = keys[(keys // (none + 1) != none) & (keys % (none + 1) != none)]
+        allowed = set(keys[vocabulary.follows(keys // (none + 1), keys % (none + 1))].tolist())
+    else:
+        allowed = set()
+    last: dict[int, tuple[int, int]] = {}
+    for s, p, e in zip(start[by_end].tolist(), piece[by_end].tolist(), end[by_end].tolist(), strict=True):
+        if s == first:
+            last[e] = p, s
+        elif s in last:
+            q = last[s][0]
+            if p == none or q == none or q * (none + 1) + p in allowed:
+                last[e] = p, s
+    path, to = [], final
+    while to > first:
+        p, s = last[to]
+        path.append((p, s, to))
+        to = s
+    return tuple(np.array(path, dtype=np.int64).T)
+
+
 class Encoder:
     """Encodes and decodes texts, and remembers the words it has seen up to a bound."""
 

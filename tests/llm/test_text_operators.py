@@ -143,3 +143,17 @@ def test_a_small_site_keeps_close_to_its_parent(spark):
 
 def test_default_paths_come_from_the_environment():
     assert os.path.isdir(os.environ["TOKENIZER_DIR"])
+
+
+def test_long_runs_without_spaces_equal_the_library():
+    """Made-up runs such as embedded files and texts without spaces; each takes about a second."""
+    pick = random.Random(5)
+    letters, signs = "ABCabcdefghijklmnopqrstuvwxyz0123456789+/", "的一是了我不人在他有这个上们来到时大地为子中你说生国"
+    runs = ["".join(pick.choices(letters, k=200_000)), "".join(pick.choices(signs, k=200_000)), "a" * 200_000, "the" * 50_000, "\x07é" * 500]
+    texts = [*runs, " ".join([runs[0][:2_000], "hi", runs[1][:400], "é", runs[0][:2_001]])]
+    model = sentence_pieces.read_model()
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    encoder = pieces.Encoder(pieces.load(model))
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert ids.tolist() == library.encode(text)
+        assert encoder.decode(ids) == text
