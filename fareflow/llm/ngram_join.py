@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.llm.pieces import ranges
-from fareflow.llm.tables import connected, slices, with_small_batches, written
+from fareflow.llm.tables import boxed, connected, slices, with_small_batches, written
 from fareflow.llm.wordhash import WHITESPACE, byte_values, mix, runs_of, words_of
 from fareflow.sources.tables import read_table
 
@@ -256,10 +256,19 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest id.
+    """``docs`` with one document of each group of near duplicates, all columns as they were.
 
-    Rows without an id stay.  Rows that repeat an id become one.
+    The one with the smallest id stays.  Rows without an id stay, and rows that
+    repeat both id and text become one.  Of different texts under one id each
+    counts as a document of its own; all but the first rank behind other ids.
     """
-    stay = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(stay, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).union(docs.where("doc_id is null"))
+    mark = F.xxhash64(F.coalesce("text", F.lit(""))).alias("mark")
+    texts = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min(mark).alias("first"), F.max(mark).alias("last"))
+    # Ids with different texts are rare, so this table is usually small enough for Spark to broadcast.
+    shared = written(texts.where("first != last").select("doc_id", "first"), "shared-ids")
+    other = F.shiftrightunsigned(F.xxhash64("doc_id", "mark"), 1)
+    own = F.when(F.col("first") != F.col("mark"), other).otherwise(F.col("doc_id"))
+    named = boxed(docs, "doc_id", "text", mark).join(shared, "doc_id", "left").select("row", own.alias("doc_id"), "text")
+    stay = near_duplicates(named.where("doc_id IS NOT NULL")).where("doc_id = component_id").select("doc_id").distinct()
+    kept = named.where("doc_id IS NOT NULL").join(stay, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.select("row.*").union(docs.where("doc_id IS NULL"))

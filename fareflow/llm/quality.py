@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.llm.char_kernel import logistic
-from fareflow.llm.tables import labelled_sample, slices, with_scores, written
+from fareflow.llm.tables import boxed, labelled_sample, slices, with_scores, written
 from fareflow.llm.wordhash import WHITESPACE, byte_values, words_of
 from fareflow.sources.tables import read_table
 
@@ -160,5 +160,5 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def without_poor(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without those whose posterior quality is below ``threshold``, all columns as they were."""
-    kept = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "text", *LEVELS)
+    kept = boxed(docs, "doc_id", "text", *LEVELS)
     return with_quality(kept, train_on(docs, labels)).where(F.col("quality") >= threshold).select("row.*")

@@ -34,22 +34,36 @@ def with_small_batches(docs: DataFrame, rows: int = 1_000) -> DataFrame:
     return docs
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> tuple[pd.DataFrame, float]:
+def boxed(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of ``docs``, and all of them as the struct ``row``, so that no name can clash with a stage's own."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *columns)
+
+
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label: str, per_class: int, most_chars: int = 40_000_000
+) -> tuple[pd.DataFrame, float]:
     """At most ``per_class`` labelled texts of each class as pandas, and the share of class 1 among all labels.
 
-    Rows are taken in the order of a hash of the id, so a rerun takes the same
-    ones.  An id with several labels counts once, with the largest.
+    Only labels of ``docs`` count.  Rows are taken in the order of a hash of the
+    id, so a rerun takes the same ones, as long as a class has at most
+    ``most_chars`` characters.  An id with several labels counts once, with the
+    largest.
     """
     one = (
         labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max(label).cast("int").alias("y"))
     )
+    sizes = docs.groupBy("doc_id").agg(F.max(F.coalesce(F.length("text"), F.lit(0))).alias("size"))
+    one = written(one.join(sizes, "doc_id"), "labels")
     counts = {r["y"]: r["n"] for r in one.groupBy("y").agg(F.count("*").alias("n")).collect()}
     order = F.xxhash64("doc_id"), F.col("doc_id")
     picked = one.where("y = 1").orderBy(*order).limit(per_class).union(
         one.where("y = 0").orderBy(*order).limit(per_class)
     )
+    # A running total over the sample's ids alone.
+    total = F.sum("size").over(Window.partitionBy("y").orderBy(*order))
+    picked = picked.withColumn("total", total).where(F.col("total") <= most_chars).select("doc_id", "y")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     # The sample's bound makes it safe to broadcast.
     rows = texts.join(F.broadcast(picked), "doc_id").toPandas().sort_values(["doc_id", "text"])
@@ -76,8 +90,11 @@ def with_scores(
                 out.append(pd.DataFrame(score(texts[lo:hi]), columns=names))
             yield pd.concat(out) if out else pd.DataFrame(columns=names, dtype="float64")
 
-    return with_small_batches(docs).withColumn("_scored", scored(F.col(text))).select(
-        *[docs[c] for c in docs.columns if c not in names], *[F.col(f"_scored.{n}").alias(n) for n in names]
+    result = "scored"
+    while result in docs.columns:
+        result += "_"
+    return with_small_batches(docs).withColumn(result, scored(F.col(text))).select(
+        *[F.col(f"`{c}`") for c in docs.columns if c not in names], *[F.col(f"{result}.{n}").alias(n) for n in names]
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.llm import char_kernel
-from fareflow.llm.tables import labelled_sample, slices, with_scores
+from fareflow.llm.tables import boxed, labelled_sample, slices, with_scores
 from fareflow.sources.tables import read_table
 
 #: Labelled texts of each class that the machine and its calibration see at most.
@@ -89,5 +89,6 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` without those that score ``threshold`` or more."""
-    return with_toxicity(docs, train_on(docs, labels), "_toxicity").where(F.col("_toxicity") < threshold).drop("_toxicity")
+    """``docs`` without those that score ``threshold`` or more, all columns as they were."""
+    scored = with_toxicity(boxed(docs, "text"), train_on(docs, labels))
+    return scored.where(F.col("score") < threshold).select("row.*")
