@@ -4,7 +4,9 @@ The kernel compares two short windows by the four-letter subsequences they
 share.  Between neighbouring letters of a subsequence one other character may
 stand, and each such gap multiplies its weight by ``DECAY``.  So "idiot",
 "id.iot" and "i d i o t" share most of their features.  Letters count without
-case and accents; digits and punctuation never match, but can be gaps.
+case, accents and styles; digits and punctuation never match, but can be gaps.
+Where four letters or more stand apart one by one, what separates them is left
+out first, however much it is, so that a word spelled out fits a window.
 
 Windows begin at every word, and at every letter of an unbroken run that is too
 long for one window, such as a link, a chain of hyphens or text in a script
@@ -32,20 +34,22 @@ SPACE = 27
 WIDTH = 13
 DECAY = 0.85
 CHUNK = 1 << 19
+#: Letters that stand apart one by one, with gaps of less than ``APART``, are joined if there are so many.
+SPELLED, APART = 4, 7
 #: Distances between the letters of a subsequence, with their weights.
 STEPS = [(a, b, c, DECAY ** (a + b + c - 3)) for a, b, c in product((1, 2), repeat=3)]
 
 
 @cache
 def letter_codes() -> np.ndarray:
-    """For each code point below 65536: 1-26 for a-z, 27 for white space, 28-31 for other letters, else 0."""
-    codes = np.zeros(65536, dtype=np.uint32)
-    for point in [*range(0xD800), *range(0xE000, 0x10000)]:
+    """For each code point below 131072: 1-26 for a-z, 27 for white space, 28-31 for other letters, else 0."""
+    codes = np.zeros(0x20000, dtype=np.uint32)
+    for point in [*range(0xD800), *range(0xE000, 0x1FFFF)]:
         char = chr(point)
         if char.isspace():
             codes[point] = SPACE
         elif char.isalpha():
-            base = unicodedata.normalize("NFD", char.casefold())[0]
+            base = unicodedata.normalize("NFKD", char.casefold())[0].casefold()[0]
             codes[point] = ord(base) - 96 if "a" <= base <= "z" else 28 + ord(base) % 4
     return codes
 
@@ -55,7 +59,26 @@ def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     joined = "".join(" " + t + "\0" * WIDTH for t in texts)
     points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     firsts = np.cumsum([0, *(len(t) + 1 + WIDTH for t in texts)])
-    return letter_codes()[np.minimum(points, 0xFFFF)], firsts
+    codes = letter_codes()[np.minimum(points, 0x1FFFF)]
+    keep = ~_separators(codes)
+    return codes[keep], np.concatenate([[0], np.cumsum(keep)])[firsts]
+
+
+def _separators(codes: np.ndarray) -> np.ndarray:
+    """Which characters only separate the letters of a word that is spelled out."""
+    out = np.zeros(len(codes), dtype=bool)
+    letters = np.flatnonzero((codes != 0) & (codes != SPACE))
+    if len(letters) < SPELLED:
+        return out
+    gap = np.diff(letters)
+    single = np.append(True, gap > 1) & np.append(gap > 1, True)
+    linked = single[:-1] & single[1:] & (gap < APART)
+    turns = np.flatnonzero(np.diff(np.concatenate([[0], linked.view(np.int8), [0]])))
+    for a, b in zip(turns[::2], turns[1::2]):
+        if b - a >= SPELLED - 1:
+            out[letters[a] : letters[b]] = True
+            out[letters[a : b + 1]] = False
+    return out
 
 
 def subsequences(codes: np.ndarray) -> list[tuple[np.ndarray, float]]:

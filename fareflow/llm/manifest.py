@@ -110,6 +110,7 @@ def manifest(leaves: DataFrame, order: list[str], fan_out: int = FAN_OUT) -> Dat
 
     ``tree`` is a text that is never null.  Leaves stand by ``order`` within it, and trees by its bytes.
     """
+    leaves = written(leaves, "manifest-rows")  # the numbering reads its input twice
     placed = written(number_rows(leaves, order, ["tree"], "pos").withColumn("pos", F.col("pos") - 1), "manifest-leaves")
     levels = _levels(placed.select(*NODE, F.col("leaf").alias("digest")), fan_out)
     roots = levels[0].where("top")

@@ -124,5 +124,18 @@ def test_packing_takes_the_tightest_compatible_bin():
     assert packing.pack([90, 80, 70, 9], [1, 2, 4, 1], [0, 8, 0, 8], 100)[3] == 2
 
 
+def test_a_large_source_fills_sequences_if_it_may_have_several_documents(spark):
+    rows = [(i, f"{i:04} " * 40, "en", "s0" if i % 2 else f"s{i}", 200) for i in range(400)]
+    docs = spark.createDataFrame(rows, DOCS)
+    source = {r[0]: r[3] for r in rows}
+    fills = []
+    for most in (1, 3):
+        packed = packing.packed_sequences(docs, capacity=1_000, per_source=most)
+        fills.append(packing.fill(packed, 1_000))
+        for row in packed.groupBy("sequence_id").agg({"doc_id": "collect_list"}).collect():
+            assert sum(source[i] == "s0" for i in row[1]) <= most
+    assert fills[0] < 0.5 < 0.95 < fills[1]
+
+
 def test_packing_of_empty_table(spark):
     assert packing.packed_sequences(spark.createDataFrame([], DOCS)).count() == 0

@@ -111,6 +111,23 @@ def test_toxicity_reaches_every_part_of_an_unbroken_run():
     assert (model.score([f.format("ononreti") for f in frames]) < 0.3).all()
 
 
+@pytest.mark.parametrize("gap", [".", "--", " . ", " ", "*_*", " \u200b "])
+def test_toxicity_reads_words_that_are_spelled_out(gap):
+    """The texts are made up; marks or spaces stand between all letters of a nine-letter insult."""
+    model = toxicity.fit(*labelled(insult, 900, 1), share=0.25)
+    plain, apart, alone, alone_apart = model.score(
+        [f"thener on {word} anre" for word in ("blockhead", gap.join("blockhead"))] + ["BLOCKHEAD", gap.join("BLOCKHEAD")]
+    )[:, 0]
+    assert apart > 0.7 and apart == pytest.approx(plain) and alone_apart == pytest.approx(alone)
+    assert (model.score([f"thener on {gap.join('ononretie')} anre", "a b c d e f", "1. a 2. b 3. c 4. d"]) < 0.3).all()
+
+
+def test_toxicity_reads_letters_of_other_styles():
+    model = toxicity.fit(*labelled(insult, 900, 1), share=0.25)
+    styled = "".join(chr(0x1D41A + ord(c) - 97) for c in "blockhead")
+    assert (model.score([f"thener on {styled} anre", "thener on ｂｌｏｃｋｈｅａｄ anre"]) > 0.7).all()
+
+
 def test_toxicity_of_odd_tables(spark):
     docs = spark.createDataFrame([(1, None, 5.0), (None, "x", 1.0), (2, "y " * 50_000, None)], "doc_id long, text string, score double")
     none = spark.createDataFrame([], "doc_id long, toxic int")
