@@ -38,7 +38,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The remaining documents in training sequences."""
-    return packing.packed_sequences(docs)
+    return packing.packed_sequences(docs, per_source=packing.PER_SOURCE)
 
 
 STAGES = [
