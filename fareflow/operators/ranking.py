@@ -146,6 +146,22 @@ def recommend(
     return ranked.join(F.broadcast(winners), "offer_id")
 
 
+def recommended_rows(
+    offers: DataFrame, hub: str = DEFAULT_HUB, k: int = REPORT_SIZE, keys: Sequence[str] = ITINERARY_KEY
+) -> DataFrame:
+    """``recommend`` in two steps, for jobs that write the result anyway.
+
+    The ranking runs first and gives at most ``k`` ids.  As a filter they reach
+    the scan, which then skips all blocks that can't hold them, so the other
+    report columns aren't read for the whole table.
+    """
+    ranked = with_rank_keys(offers, hub)
+    narrow = dedup_best(ranked.select(*keys, *RANK_ORDER), keys, carry=[])
+    places = {row["offer_id"]: row["rank"] for row in top_k(narrow, k).select("offer_id", "rank").collect()}
+    place = F.create_map(*[F.lit(v) for pair in places.items() for v in pair])[F.col("offer_id")] if places else F.lit(None)
+    return ranked.where(F.col("offer_id").isin(list(places))).withColumn("rank", place.cast("int"))
+
+
 def recommend_per_route(
     offers: DataFrame, hub: str = DEFAULT_HUB, k: int = REPORT_SIZE, keys: Sequence[str] = ITINERARY_KEY
 ) -> DataFrame:

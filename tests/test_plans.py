@@ -13,7 +13,9 @@ import re
 
 import pytest
 
+from fareflow.operators import ranking
 from fareflow.plans import offer_queries
+from tests.compare import spark_rows
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "PythonUDF")
@@ -46,6 +48,15 @@ def test_flagship_combines_before_the_shuffle(spark, root):
     assert narrow, text
 
 
+def test_report_rows_are_found_by_their_ids(spark, root):
+    offers = spark.read.parquet(f"{root}/offers.parquet")
+    rows = ranking.report(ranking.recommended_rows(offers))
+    pushed = [line for line in formatted(rows).splitlines() if line.startswith("PushedFilters")]
+    assert len(pushed) == 1 and "In(offer_id" in pushed[0]
+    assert spark_rows(rows) == spark_rows(offer_queries.recommend_top10(spark, root))
+    assert ranking.recommended_rows(offers.limit(0)).count() == 0
+
+
 def test_dedup_best_shuffles_once(spark, root):
     text = formatted(offer_queries.dedup_best(spark, root))
     assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 1
