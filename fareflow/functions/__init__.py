@@ -15,6 +15,7 @@ from fareflow.functions.labels import (
     flight_number,
     aircraft_type,
     listing_price,
+    stored_price,
     transit_city,
 )
 from fareflow.functions.price import rank_price
@@ -34,6 +35,7 @@ __all__ = [
     "listing_price",
     "price_key",
     "rank_price",
+    "stored_price",
     "strip_ws",
     "time_priority",
     "transit_city",

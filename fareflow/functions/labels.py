@@ -38,8 +38,18 @@ def listing_price(text: Column) -> Column:
 
     ``¥2,460起`` and ``¥2,460.50`` give 2460, ``2人 ¥900`` gives 2, ``售罄`` gives 0.
     """
+    return F.coalesce(_listed_digits(text).try_cast("bigint"), F.lit(0)).cast("bigint")
+
+
+def stored_price(text: Column) -> Column:
+    """Price of a text read back from a file: as listed, but NULL for no text and for numbers beyond 64 bits."""
+    digits = _listed_digits(text)
+    return F.when(digits == "", F.lit(0).cast("bigint")).otherwise(digits.try_cast("bigint"))
+
+
+def _listed_digits(text: Column) -> Column:
     cleaned = ascii_digits(F.translate(text, ", ", ""))
-    return F.coalesce(F.regexp_extract(cleaned, "([0-9]+)", 1).try_cast("bigint"), F.lit(0)).cast("bigint")
+    return F.regexp_extract(cleaned, "([0-9]+)", 1)
 
 
 def transit_city(text: Column, hub: str = DEFAULT_HUB) -> Column:

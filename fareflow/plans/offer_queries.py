@@ -10,7 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.functions import depart_clock, in_window, itinerary_key_text
-from fareflow.operators import counts, dedup, fare_levels, places, projection, ranking, tradeoffs, trends
+from fareflow.operators import (
+    bargains,
+    counts,
+    dedup,
+    fare_levels,
+    forecast,
+    places,
+    projection,
+    ranking,
+    tradeoffs,
+    trends,
+    trips,
+)
 from fareflow.schema import ITINERARY_KEY, SEARCH_FETCH_KEY
 from fareflow.session import work_dir
 from fareflow.sources.tables import read_table
@@ -218,3 +230,23 @@ def repair_transit_city(spark: SparkSession, root: str) -> DataFrame:
     """The city that each offer's connection text begins with."""
     offers = _offers(spark, root).select("offer_id", "transit_city")
     return places.repair_transit_city(offers, read_table(spark, root, "city_codes"))
+
+
+def find_bargains(spark: SparkSession, root: str) -> DataFrame:
+    """Current offers at most 70 percent of what their flight usually costs."""
+    return bargains.find_bargains(_offers(spark, root))
+
+
+def flexible_trip_fares(spark: SparkSession, root: str) -> DataFrame:
+    """Per trip and flight date the cheapest date within three days, cities under one code each."""
+    return trips.flexible_trip_fares(_offers(spark, root), read_table(spark, root, "city_codes"))
+
+
+def self_transfer_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Per trip and flight date the cheapest pair of separately sold flights, beside the through fare."""
+    return trips.self_transfer_trips(_offers(spark, root))
+
+
+def forecast_fares(spark: SparkSession, root: str) -> DataFrame:
+    """The expected fare of every search from June 2026 on, learned from earlier ones."""
+    return forecast.forecast_fares(_offers(spark, root))

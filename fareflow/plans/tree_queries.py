@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from fareflow.operators import coverage
 from fareflow.operators.items import second_text
-from fareflow.plans import resume_load
+from fareflow.plans import import_tree, resume_load
 from fareflow.plans.analyze import analyze
 from fareflow.schema import OFFER_FIELDS
 from fareflow.session import work_dir
+from fareflow.sinks import store
 from fareflow.sources import snapshot_tree as tree
 from fareflow.sources.tables import read_table
 
@@ -108,3 +109,10 @@ def resume_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
 def reconcile_store_and_tree(spark: SparkSession, root: str) -> DataFrame:
     """The offer store compared with the snapshot tree, file by file."""
     return coverage.reconcile_store_and_tree(read_table(spark, root, "offers"), _files(spark, root))
+
+
+def import_snapshot_tree(spark: SparkSession, root: str) -> DataFrame:
+    """The tree's records brought into a typed offer store, read back; incomplete ones go to a quarantine table."""
+    target = work_dir(spark, "imported-offers")
+    import_tree.import_tree(_files(spark, root), target, work_dir(spark, "import-quarantine"))
+    return store.read_store(spark, target, import_tree.IMPORTED_SCHEMA.names, import_tree.IMPORTED_SCHEMA)
