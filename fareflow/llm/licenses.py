@@ -3,8 +3,9 @@
 The templates' three-word fingerprints are winnowed (in every window of four the
 smallest stays), and an inverted index maps each to its places.  Each document's
 fingerprints are looked up at once; hits on nearby diagonals make a candidate.
-A banded alignment of the template with the words around the candidate then
+A banded local alignment of the template with the words around the candidate then
 gives the words that match in order, the template's coverage and the span.
+Related notices share most of their words; those that tell them apart decide.
 """
 
 from __future__ import annotations
@@ -16,37 +17,19 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from fareflow.llm.license_texts import NOTICES, TELLING, WHOLE_TEXTS
 from fareflow.llm.tables import slices
 from fareflow.llm.wordhash import byte_values, runs_of, words_of
 from fareflow.sources.tables import read_table
 
 GRAM, WINDOW, BAND = 3, 4, 8
 COVERAGE = 0.8
+#: So many matched words in order are a notice even if the rest of the wording is missing.
+ENOUGH_WORDS = 20
+#: Score of a matched word and of one that is missing, added or altered.
+MATCHED, MISSED = 3, -2
 MATCH = "doc_id long, license string, coverage double, matched_words int, first_byte long, end_byte long, matched_text string"
 
-#: Standard notices by SPDX identifier, and the common one-line forms.
-TEMPLATES = {
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at',
-    ],
-    "MIT": [
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
-    ],
-    "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    ],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "all-rights-reserved": ["All rights reserved."],
-}
-
 #: Words are letters and digits; all other ASCII characters part them.
 _VALUES = byte_values(bytes(b for b in range(128) if not chr(b).isalnum()))
 
@@ -59,12 +42,19 @@ def winnow(prints: np.ndarray) -> list[int]:
 
 
 class TemplateIndex:
-    """Winnowed fingerprints of all templates, with the templates and places that have them."""
+    """Winnowed fingerprints of all templates, with the templates and places that have them.
+
+    A notice's template keeps the telling words it has; a whole text has None.
+    """
 
-    def __init__(self, templates: Mapping[str, list[str]]):
-        self.names = [name for name, texts in templates.items() for _ in texts]
-        hashes, bounds, _, _ = words_of([t for texts in templates.values() for t in texts], _VALUES)
+    def __init__(self, notices: Mapping[str, list[str]], whole_texts: Mapping[str, str]):
+        self.names = [name for name, texts in notices.items() for _ in texts]
+        n_notices = len(self.names)
+        self.names += whole_texts
+        hashes, bounds, _, _ = words_of([t for texts in notices.values() for t in texts] + [*whole_texts.values()], _VALUES)
         self.words = [hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        self.telling = set(words_of([" ".join(TELLING)], _VALUES)[0].tolist())
+        self.told = [self.telling.intersection(w.tolist()) if k < n_notices else None for k, w in enumerate(self.words)]
         places = defaultdict(list)
         for number, words in enumerate(self.words):
             prints = runs_of(words, GRAM)
@@ -80,9 +70,15 @@ class TemplateIndex:
         """
         prints = runs_of(words, GRAM)
         found = sorted({(t, int(i) - at) for i in np.flatnonzero(np.isin(prints, self.prints)) for t, at in self.places[int(prints[i])]})
-        return [
-            x for k, x in enumerate(found) if not k or x[0] != found[k - 1][0] or x[1] - found[k - 1][1] > band_of(self.words[x[0]])
-        ]
+        kept: list[tuple[int, int]] = []
+        for template, begin in found:
+            if not kept or template != kept[-1][0] or begin - kept[-1][1] > band_of(self.words[template]):
+                kept.append((template, begin))
+        return kept
+
+    def fits(self, template: int, words: np.ndarray) -> bool:
+        """Whether ``words``, which match ``template``, have its telling words and not those of a relative."""
+        return self.told[template] is None or self.told[template] == self.telling.intersection(words.tolist())
 
 
 def band_of(template: np.ndarray) -> int:
@@ -91,38 +87,49 @@ def band_of(template: np.ndarray) -> int:
 
 
 def align(template: np.ndarray, words: np.ndarray, begin: int) -> tuple[int, int, int]:
-    """Most template words found in order near the diagonal from ``begin``: how many, the first and last of ``words``.
+    """The best local alignment near the diagonal from ``begin``: matched words, the first and last place in ``words``.
 
-    Cell (i, j) of the band is template word i at place ``begin`` + i + j; of
-    alignments with equally many words the shortest span wins.
+    Cell (i, j) of the band is template word i at place ``begin`` + i + j.  Missing,
+    added and altered words cost, so the alignment ends where the wording does.
+    Of equally good ones the shortest span wins.
     """
     band = band_of(template)
     width = 2 * band + 1
-    row = [(0, 0, 0)] * (width + 1)  # matched words, the span's first place, minus its last
-    best = (0, 0, 0)
-    for i, word in enumerate(template):
+    none = (0, 0, 0, 0)  # score, matched words, the span's first place, minus its last
+    row, best = [none] * (width + 1), none
+    for i, word in enumerate(template.tolist()):
         new = []
-        for j in range(width):
-            at = begin + i + j - band
-            here = max(row[j + 1], new[-1] if new else (0, 0, 0))  # skip a template word, or a document word
-            if 0 <= at < len(words) and words[at] == word:
-                n, first, _ = row[j]
-                here = max(here, (n + 1, first if n else at, -at))
+        at = begin + i - band
+        near = words[max(at, 0) : max(at + width, 0)].tolist()
+        near = [None] * (width - len(near)) + near if at < 0 else near + [None] * (width - len(near))
+        for j, other in enumerate(near):
+            before = max(row[j], row[j + 1], new[-1] if new else none)
+            here = (before[0] + MISSED, *before[1:]) if before[0] > -MISSED else none
+            if other == word:
+                score, n, first, _ = row[j]
+                here = max(here, (score + MATCHED, n + 1, first if n else at + j, -at - j))
+                best = max(best, here)
             new.append(here)
-            best = max(best, here)
-        row = [*new, (0, 0, 0)]
-    return best[0], best[1], -best[2]
+        row = [*new, none]
+    return best[1], best[2], -best[3]
 
 
-def find_licenses(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATES, coverage: float = COVERAGE) -> DataFrame:
+def find_licenses(
+    docs: DataFrame,
+    notices: Mapping[str, list[str]] = NOTICES,
+    whole_texts: Mapping[str, str] = WHOLE_TEXTS,
+    coverage: float = COVERAGE,
+) -> DataFrame:
     """One row for each notice in each document that has at least ``coverage`` of a template's words in order.
 
-    Bytes count in the text's UTF-8 form.  Of overlapping notices the one with
-    most matched words stays.  Null and empty texts have none.
+    A longer wording that was cut or altered is found from 20 words on; its
+    coverage says how much is there.  Bytes count in the text's UTF-8 form.  Of
+    overlapping notices the one with most matched words stays, then the shorter
+    wording.  Null and empty texts have none; repeated rows each have their own.
     """
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index = TemplateIndex(templates)
+        index = TemplateIndex(notices, whole_texts)
         for batch in batches:
             texts, rows = ["" if t is None else t for t in batch["text"]], []
             ids = batch["doc_id"].astype("Int64")
@@ -144,12 +151,13 @@ def _matches(index: TemplateIndex, words: np.ndarray, coverage: float) -> list[t
     found = []
     for number, begin in index.candidates(words):
         n, first, last = align(index.words[number], words, begin)
-        if n >= coverage * len(index.words[number]):
-            found.append((-n, first, last, index.names[number], n / len(index.words[number])))
+        share = n / len(index.words[number])
+        if (share >= coverage or n >= ENOUGH_WORDS) and index.fits(number, words[first : last + 1]):
+            found.append((-n, -share, first, last, index.names[number]))
     kept: list[tuple] = []
-    for n, first, last, name, share in sorted(found):
+    for n, share, first, last, name in sorted(found):
         if all(last < a or first > b for _, _, _, a, b in kept):
-            kept.append((name, share, -n, first, last))
+            kept.append((name, -share, -n, first, last))
     return sorted(kept, key=lambda x: x[3])
 
 
