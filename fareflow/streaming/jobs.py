@@ -11,14 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from fareflow.operators import ranking
 from fareflow.operators.collection import _latest
 from fareflow.plans import collect as collect_job
-from fareflow.schema import DEFAULT_HUB, ITINERARY_KEY, REPORT_SIZE, SEARCH_KEY
+from fareflow.schema import DEFAULT_HUB, REPORT_SIZE, SEARCH_KEY
 from fareflow.sinks import store
 from fareflow.sinks.fs import exists, last_committed_batch
 from fareflow.sources import pages as P
 from fareflow.sources import snapshot_tree as tree
 
-RANK_COLUMNS = ranking.RANK_ORDER
-
 
 @dataclass
 class StreamTarget:
@@ -107,35 +105,24 @@ def stream_recommend(offers: DataFrame, target: StreamTarget, hub: str = DEFAULT
                      trigger: dict | None = None, until_done: bool = True) -> StreamingQuery:
     """Keep the top-``k`` report current as offers stream in.
 
-    The state store keeps the best-ranked offer per itinerary key; a key's
-    best only improves, so the new top ``k`` lies within the previous top
-    ``k`` and the keys this batch improved.  Each batch therefore merges
-    those few rows and rewrites a ``k``-row report, whatever the store size.
+    Each batch ranks its own offers together with the report before it.  That is
+    all it needs: an itinerary's best offer only improves, so one that was not
+    among the first ``k`` can't return by itself.  Nothing but the ``k`` rows is
+    kept between batches, however long the stream runs.
     """
-    ranked = ranking.with_rank_keys(offers, hub)
-    payload = [c for c in ranked.columns if c not in RANK_COLUMNS]
-    best = ranked.groupBy(*[F.col(c).alias("_k_" + c) for c in ITINERARY_KEY]).agg(
-        F.min(F.struct(*RANK_COLUMNS, *payload)).alias("_b")
-    ).select("_b.*")
     spark = offers.sparkSession
+    columns = offers.columns
     output = target.output.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # A repeated batch reads what the batch before it left, and writes only its own folder.
         before = last_committed_batch(spark, output, below=batch_id)
-        previous = None if before is None else spark.read.parquet(f"{output}/batch={before}").drop("rank")
-        updated = batch.select(*RANK_COLUMNS, *payload)
-        if previous is not None:
-            keys = updated.select(*ITINERARY_KEY)
-            cond = [previous[c].eqNullSafe(keys[c]) for c in ITINERARY_KEY]
-            previous = previous.join(keys, cond, "left_anti")
-            updated = updated.unionByName(previous.select(*updated.columns))
-        top = ranking.top_k(updated, k)
-        top.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        if before is not None:
+            batch = batch.unionByName(spark.read.parquet(f"{output}/batch={before}").select(*columns))
+        ranking.recommend(batch, hub, k, unique_id=False).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 
     query = (
-        best.writeStream.outputMode("update")
-        .foreachBatch(write)
+        offers.writeStream.foreachBatch(write)
         .option("checkpointLocation", target.checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
