@@ -3,21 +3,42 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareflow.session import work_dir
+from fareflow.sinks.fs import remove_own
 
+#: Paths written within each open block of :func:`passing_tables`, the innermost last.
+_passing: list[list[str]] = []
 
-def written(df: DataFrame, name: str) -> DataFrame:
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that :func:`written` stores within this block when it ends.
+
+    Whatever is built on them must be stored by then, with ``keep``.
+    """
+    _passing.append([])
+    try:
+        yield
+    finally:
+        for path in _passing.pop():
+            remove_own(spark, path)
+
+
+def written(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """``df`` written to the shared work folder and read back.
 
     The written table cuts the lineage, survives lost executors, and tells
     Spark its true size, so that joins pick their strategy from bytes.
     """
     path = work_dir(df.sparkSession, name)
+    if _passing and not keep:
+        _passing[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -1,12 +1,14 @@
 """The corpus pipeline over stored documents with made-up additions: what goes, what stays, and which columns."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fareflow.llm import tables
+from fareflow.session import ensure_checkpoint_dir
 
 EXTRA = ["a.b", "_scored", "scored", "score", "_toxicity", "quality", "row", "digest", "component_id"]
 
@@ -44,6 +46,14 @@ def test_every_kept_document_is_packed(stages):
     assert {r["doc_id"] for r in stages[-1].select("doc_id").collect()} == kept
 
 
+def test_a_run_leaves_only_the_stages_results(spark, sf0001):
+    folder = Path(ensure_checkpoint_dir(spark).removeprefix("file:")) / "fareflow"
+    before = set(folder.iterdir())
+    packed = corpus_pipeline.run(spark, sf0001)
+    assert len(set(folder.iterdir()) - before) == len(corpus_pipeline.STAGES)
+    assert packed.count() > 0
+
+
 def test_labels_of_absent_documents_take_no_place(spark):
     docs = spark.createDataFrame([(i, f"text {i}") for i in range(6)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, i % 2) for i in range(5_000)], "doc_id long, toxic int")
