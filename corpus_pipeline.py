@@ -4,7 +4,8 @@ Every stage takes the documents that the stage before kept, and returns those
 that stay with all their columns.  The last one returns the sequence and
 position of every piece of every document.  A stage's result is written as
 Parquet to the shared work folder and read again, so a lost executor or a
-restart costs one stage at most.
+restart costs one stage at most.  The tables that a stage needs on its way are
+deleted when its result is stored.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareflow.llm import exact_dedup, ngram_join, packing, quality, toxicity
-from fareflow.llm.tables import written
+from fareflow.llm.tables import passing_tables, written
 from fareflow.sources.tables import read_table
 
 
@@ -54,5 +55,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the table ``documents``."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        with passing_tables(spark):
+            docs = written(stage(spark, docs, sf_dir), name.replace(" ", "-"), keep=True)
     return docs
