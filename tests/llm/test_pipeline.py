@@ -46,12 +46,15 @@ def test_every_kept_document_is_packed(stages):
     assert {r["doc_id"] for r in stages[-1].select("doc_id").collect()} == kept
 
 
-def test_a_run_leaves_only_the_stages_results(spark, sf0001):
+def test_passing_tables_go_and_kept_ones_stay(spark):
     folder = Path(ensure_checkpoint_dir(spark).removeprefix("file:")) / "fareflow"
+    folder.mkdir(exist_ok=True)
     before = set(folder.iterdir())
-    packed = corpus_pipeline.run(spark, sf0001)
-    assert len(set(folder.iterdir()) - before) == len(corpus_pipeline.STAGES)
-    assert packed.count() > 0
+    with tables.passing_tables(spark):
+        passing = tables.written(spark.range(5), "passing")
+        result = tables.written(passing.where("id > 1"), "result", keep=True)
+    assert [path.name.split("-")[0] for path in set(folder.iterdir()) - before] == ["result"]
+    assert result.count() == 3
 
 
 def test_labels_of_absent_documents_take_no_place(spark):
