@@ -2,9 +2,11 @@
 
 A run deals the files that are not in the ledger to batches once, oldest first,
 and stores the files' contents by batch in one pass, so a run opens every file
-once, however many batches it has.  Each batch then writes ``loaded/chunk=<id>`` and ``audit/chunk=<id>`` with
+once, however many batches it has.  A chunk is one batch, or in a long run
+several batches in a row, so that the number of jobs doesn't grow with the
+tree.  Each chunk writes ``loaded/chunk=<id>`` and ``audit/chunk=<id>`` with
 overwrite, and only then records its files in ``ledger/chunk=<id>``.  A run
-stopped anywhere inside a batch leaves that chunk id uncommitted; the next
+stopped anywhere inside a chunk leaves that chunk id uncommitted; the next
 run reuses the id and overwrites whatever the stopped attempt wrote, so every
 file is loaded, and audited, exactly once.
 """
@@ -23,6 +25,8 @@ from fareflow.sinks.fs import exists, remove_own
 from fareflow.sources import snapshot_tree as tree
 
 DEFAULT_BATCH_FILES = 1000
+# A stopped run loses at most the chunk it was at: a tenth of its files, or one batch.
+MOST_CHUNKS = 10
 
 
 def _ledger(spark: SparkSession, target: str) -> DataFrame | None:
@@ -38,7 +42,7 @@ def load_in_batches(
     max_batches: int | None = None,
     root: str = DEFAULT_SNAPSHOT_ROOT,
 ) -> int:
-    """Load pending files ``batch_files`` at a time; stop after ``max_batches``.  Returns batches run."""
+    """Load pending files in batches of ``batch_files``; stop after ``max_batches``.  Returns batches run."""
     target = target.rstrip("/")
     scanned = tree.scan_tree(files, root).select("path", "modified_at", "content")
     ledger = _ledger(spark, target)
@@ -50,16 +54,20 @@ def load_in_batches(
         "path", place.alias("batch")
     )
     planned = planned if max_batches is None else planned.where(F.col("batch") < max_batches)
+    batches = planned.agg(F.coalesce(F.max("batch") + 1, F.lit(0))).first()[0]
+    if not batches:
+        return 0
+    batches_a_chunk = -(-batches // MOST_CHUNKS)
+    planned = planned.select("path", (F.floor(F.col("batch") / batches_a_chunk) + chunk).cast("int").alias("chunk"))
     staged = work_dir(spark, "load-batches")
-    scanned.join(planned, "path").hint("rebalance", "batch").write.partitionBy("batch").parquet(staged)
-    stored = spark.read.schema(T.StructType([*scanned.schema.fields, T.StructField("batch", T.IntegerType())])).parquet(staged)
-    batches = stored.agg(F.coalesce(F.max("batch") + 1, F.lit(0))).first()[0]
-    for batch in range(batches):
-        own = stored.where(F.col("batch") == batch).drop("batch")
-        tree.load_tree(own, root).write.mode("overwrite").parquet(f"{target}/loaded/chunk={chunk + batch}")
-        tree.audit_tree(own, root).write.mode("overwrite").parquet(f"{target}/audit/chunk={chunk + batch}")
-        # One file, so that a stop lists the whole batch or nothing of it.
-        own.select("path").coalesce(1).write.mode("overwrite").parquet(f"{target}/ledger/chunk={chunk + batch}")
+    scanned.join(planned, "path").hint("rebalance", "chunk").write.partitionBy("chunk").parquet(staged)
+    stored = spark.read.schema(T.StructType([*scanned.schema.fields, T.StructField("chunk", T.IntegerType())])).parquet(staged)
+    for chunk_id in range(chunk, chunk - (-batches // batches_a_chunk)):
+        own = stored.where(F.col("chunk") == chunk_id).drop("chunk")
+        tree.load_tree(own, root).write.mode("overwrite").parquet(f"{target}/loaded/chunk={chunk_id}")
+        tree.audit_tree(own, root).write.mode("overwrite").parquet(f"{target}/audit/chunk={chunk_id}")
+        # One file, so that a stop lists the whole chunk or nothing of it.
+        own.select("path").coalesce(1).write.mode("overwrite").parquet(f"{target}/ledger/chunk={chunk_id}")
     remove_own(spark, staged)
     return batches
 
@@ -76,10 +84,10 @@ def _committed(spark: SparkSession, target: str, name: str, schema) -> DataFrame
 
 
 def read_loaded(spark: SparkSession, target: str) -> DataFrame:
-    """Records of committed batches only."""
+    """Records of committed chunks only."""
     return _committed(spark, target, "loaded", LOADED_SCHEMA)
 
 
 def read_audit(spark: SparkSession, target: str) -> DataFrame:
-    """Audit rows of committed batches only."""
+    """Audit rows of committed chunks only."""
     return _committed(spark, target, "audit", FILE_AUDIT_SCHEMA)

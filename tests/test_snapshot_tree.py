@@ -178,6 +178,17 @@ def test_a_batched_load_opens_every_file_once(spark, tmp_path):
     assert opened.value == 9 and resume_load.read_loaded(spark, str(tmp_path)).count() == 9
 
 
+def test_a_long_batched_load_commits_several_batches_at_once(spark, tmp_path):
+    paths = [(f"{ROOT}/2026-04-06/2026-03-26/{i}-b.csv", i, csv_bytes(["flight_no"], [[str(i)]])) for i in range(45)]
+    files = spark.createDataFrame(paths, "path string, modified_at int, content binary")
+    assert resume_load.load_in_batches(spark, files, str(tmp_path), batch_files=2, max_batches=1, root=ROOT) == 1
+    assert sorted(r.flight_no for r in resume_load.read_loaded(spark, str(tmp_path)).collect()) == ["0", "1"]
+    assert resume_load.load_in_batches(spark, files, str(tmp_path), batch_files=2, root=ROOT) == 22
+    assert len(list((tmp_path / "ledger").glob("chunk=*"))) <= 1 + resume_load.MOST_CHUNKS
+    assert sorted(int(r.flight_no) for r in resume_load.read_loaded(spark, str(tmp_path)).collect()) == list(range(45))
+    assert resume_load.read_audit(spark, str(tmp_path)).count() == 45
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_union_holds_both_sides_as_text(spark, scale):
     root = os.path.join(data_dir(), scale)
