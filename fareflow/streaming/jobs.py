@@ -33,23 +33,9 @@ def _run(query: StreamingQuery, until_done: bool) -> StreamingQuery:
 
 
 def _stream_facts(pages: DataFrame) -> DataFrame:
-    """Status per page, keeping the search key and times (one Python pass, no join)."""
-    from pyspark.sql import types as T
-
-    schema = T.StructType(
-        [f for f in pages.schema.fields if f.name != "html"] + [T.StructField("status", T.StringType())]
-    )
-    keep = [f.name for f in pages.schema.fields if f.name != "html"]
-
-    def run(batches):
-        rules = P.PageRules()
-        for pdf in batches:
-            statuses = [P.parse_page(h if isinstance(h, str) else None, rules, False)[0] for h in pdf["html"]]
-            out = pdf[keep].copy()
-            out["status"] = statuses
-            yield out
-
-    return pages.mapInPandas(run, schema)
+    """The facts of each page as pages stream in, parsed by the whole cluster even if they land in one file."""
+    spread_out = pages.repartition(pages.sparkSession.sparkContext.defaultParallelism)
+    return P.page_facts(pages, P.parse_pages(spread_out, with_items=False, spread_out=True))
 
 
 def stream_page_status_counts(pages: DataFrame, target: StreamTarget, trigger: dict | None = None,
