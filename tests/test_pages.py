@@ -9,12 +9,14 @@ import datetime as dt
 import os
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import types as T
 
 from fareflow.operators import collection
 from fareflow.plans import page_queries
 from fareflow.sources import pages as P
+from fareflow.sources.html_dom import Document, Selector
 from tests.conftest import data_dir
 
 RESULTS = """<html><head><style>.x{color:red}</style></head><body>
@@ -195,3 +197,25 @@ def test_misnested_markup_is_read_as_browsers_do(html, n_items, price):
     status, _, _, _, items = P.parse_page(f'<div class="flight-list"></div>{html}', P.PageRules())
     assert status == "results" and len(items) == n_items
     assert [next(filter(None, fields["price_text"]), None) for fields, _ in items] == [price] * n_items
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    html = '<div class="flight-list"><div class="flight-item"><span class="price">1</span></div></div>'
+    pages = pa.RecordBatch.from_pydict({"page_id": list(range(1000)), "html": [html] * 999 + [None]})
+    parsed = list(P._parse_batches(True, [])(iter([pages])))
+    assert max(batch.num_rows for batch in parsed) <= 2 * P.PAGES_AT_ONCE
+    assert sum(batch.num_rows for batch in parsed) == 1999
+
+
+@pytest.mark.parametrize(
+    "html,texts",
+    [
+        ("<div class='a'>x<br/>y</div><div class=\"a\" >z</div>", ["x\ny", "z"]),
+        ('<DIV CLASS="a">1 &lt; 2</DIV><script>"<div class=\'a\'>"</script><div class="a">&amp', ["1 < 2", "&"]),
+        ('<div class="a" class="b" title="a>b">x</div >y<textarea><div class="a"></textarea>', ["x"]),
+    ],
+)
+def test_plain_and_unusual_tags_are_read_alike(html, texts):
+    doc = Document(html)
+    doc.index()
+    assert [doc.text(node) for node in doc.select(Selector(".a"))] == texts
