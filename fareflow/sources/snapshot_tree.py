@@ -12,6 +12,8 @@ from __future__ import annotations
 import csv
 import io
 import re
+from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -138,31 +140,32 @@ def file_rows(path: str, folder_date: str, fetch_folder: str, content) -> tuple[
     return rows, {"path": path, "status": "ok", "n_rows": len(data)}
 
 
-def _loaded_batches(batches):
-    columns = [f.name for f in LOADED_SCHEMA.fields]
-    for pdf in batches:
-        out = []
-        for path, folder_date, fetch_folder, content in zip(
-            pdf["path"], pdf["folder_date"], pdf["fetch_folder"], pdf["content"]
-        ):
-            rows, _ = file_rows(path, folder_date, fetch_folder, content)
-            out.extend(rows)
-        frame = pd.DataFrame(out, columns=columns)
+# Rows passed on at a time, so that memory doesn't depend on how many files a task gets.
+ROWS_AT_ONCE = 5000
+
+
+def _frames(rows: Iterator[dict], columns: list[str]) -> Iterator[pd.DataFrame]:
+    while part := list(islice(rows, ROWS_AT_ONCE)):
+        frame = pd.DataFrame(part, columns=columns, dtype=object)
         frame["row_pos"] = frame["row_pos"].astype("int32")
         yield frame
 
 
+def _loaded_batches(batches):
+    files = (file for pdf in batches for file in zip(pdf["path"], pdf["folder_date"], pdf["fetch_folder"], pdf["content"]))
+    rows = (row for file in files for row in file_rows(*file)[0])
+    return _frames(rows, LOADED_SCHEMA.names)
+
+
 def _files_and_records(batches):
-    columns = [*LOADED_SCHEMA.names, "audit"]
-    for pdf in batches:
-        out = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            rows, audit = file_rows(path, "", "", content)
-            out.append({"source_file": path, "row_pos": 0, "audit": audit["status"]})
-            out.extend(rows)
-        frame = pd.DataFrame(out, columns=columns, dtype=object)
-        frame["row_pos"] = frame["row_pos"].astype("int32")
-        yield frame
+    def rows():
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                records, audit = file_rows(path, "", "", content)
+                yield {"source_file": path, "row_pos": 0, "audit": audit["status"]}
+                yield from records
+
+    return _frames(rows(), [*LOADED_SCHEMA.names, "audit"])
 
 
 def _audit_batches(batches):

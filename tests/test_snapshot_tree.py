@@ -11,6 +11,7 @@ import os
 import re
 from collections import Counter
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -178,6 +179,14 @@ def test_a_batched_load_opens_every_file_once(spark, tmp_path):
     assert opened.value == 9 and resume_load.read_loaded(spark, str(tmp_path)).count() == 9
 
 
+def test_records_are_passed_on_a_few_files_at_a_time():
+    content = csv_bytes(["flight_no"], [["MU1"]] * 1000)
+    files = pd.DataFrame([(f"{i}.csv", "", "", content) for i in range(12)], columns=["path", "folder_date", "fetch_folder", "content"])
+    for read in (tree._loaded_batches, tree._files_and_records):
+        sizes = [len(frame) for frame in read(iter([files]))]
+        assert max(sizes) <= tree.ROWS_AT_ONCE and sum(sizes) >= 12_000
+
+
 def test_a_long_batched_load_commits_several_batches_at_once(spark, tmp_path):
     paths = [(f"{ROOT}/2026-04-06/2026-03-26/{i}-b.csv", i, csv_bytes(["flight_no"], [[str(i)]])) for i in range(45)]
     files = spark.createDataFrame(paths, "path string, modified_at int, content binary")
