@@ -90,7 +90,9 @@ def collect(
     facts = P.page_facts(todo, parsed)
     if mode == "newer":
         facts = _newer_than_manifest(spark, facts, target)
-    offers = collection.collect_offers(facts, parsed, hub, n, order_by)
+    chosen = work_dir(spark, "chosen-offers")
+    collection.collect_offers(facts, parsed, hub, n, order_by).write.parquet(chosen)
+    offers = spark.read.parquet(chosen)
     searches = facts.select(*SEARCH_KEY).distinct()
     bare = searches.join(offers.select(*SEARCH_KEY).distinct(), SEARCH_KEY, "left_anti")
     store.write_offers(offers.unionByName(bare, allowMissingColumns=True), target.offers)
@@ -98,6 +100,7 @@ def collect(
     counted = saved.join(searches, SEARCH_KEY, "left_semi")
     store.write_keyed(collection.manifest(facts, counted, with_page=True), target.manifest)
     remove_own(spark, staging)
+    remove_own(spark, chosen)
     return saved
 
 

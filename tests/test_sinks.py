@@ -173,3 +173,10 @@ def test_collected_pages_leave_no_finished_search_pending(spark, tmp_path):
     day = rows[0].fetch_date
     grid = first.filter(F.col("fetch_date") == day).select("departure_city", "arrival_city", "flight_date")
     assert grid.count() > 0 and pending_searches(grid, files, day, root).isEmpty()
+
+
+def test_few_rows_for_many_folders_are_written_by_all_cores(spark):
+    rows = spark.range(500).selectExpr("date_add(date'2026-01-01', int(id % 25)) flight_date", "date'2026-01-01' fetch_date")
+    dealt = store._by_folder(rows, rows, store.PARTITIONS)
+    tasks = {r.task for r in dealt.select(F.spark_partition_id().alias("task")).distinct().collect()}
+    assert len(tasks) > 1 or spark.sparkContext.defaultParallelism == 1
