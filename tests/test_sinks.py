@@ -10,6 +10,7 @@ import io
 import os
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -180,3 +181,30 @@ def test_few_rows_for_many_folders_are_written_by_all_cores(spark):
     dealt = store._by_folder(rows, rows, store.PARTITIONS)
     tasks = {r.task for r in dealt.select(F.spark_partition_id().alias("task")).distinct().collect()}
     assert len(tasks) > 1 or spark.sparkContext.defaultParallelism == 1
+
+
+def test_a_tree_folder_is_made_once_and_a_file_may_come_in_parts(tmp_path, monkeypatch):
+    made, open_filesystem = [], csv_tree._filesystem
+
+    class Counted:
+        def __init__(self, filesystem):
+            self.filesystem = filesystem
+
+        def create_dir(self, path, recursive):
+            made.append(path)
+            self.filesystem.create_dir(path, recursive=recursive)
+
+        def __getattr__(self, name):
+            return getattr(self.filesystem, name)
+
+    def counted(root):
+        filesystem, path = open_filesystem(root)
+        return Counted(filesystem), path
+
+    monkeypatch.setattr(csv_tree, "_filesystem", counted)
+    first = pd.DataFrame({"file": ["d/a.csv", "d/b.csv"], "line": [None, "1\n"]})
+    second = pd.DataFrame({"file": ["d/b.csv", "d/c.csv"], "line": ["2\n", "3\n"]})
+    written = pd.concat(csv_tree._writer(f"{tmp_path}/tree", f"{tmp_path}/aside", ["file"])(iter([first, second])))
+    assert written.values.tolist() == [["d/a.csv", 0], ["d/b.csv", 2], ["d/c.csv", 1]]
+    assert (tmp_path / "tree/d/b.csv").read_text() == csv_tree.HEADER_LINE + "1\n2\n"
+    assert made.count(f"{tmp_path}/tree/d") == 1
