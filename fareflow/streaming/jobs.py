@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fareflow.operators import ranking
-from fareflow.operators.collection import _latest
+from fareflow.operators import collection, ranking
 from fareflow.plans import collect as collect_job
 from fareflow.schema import DEFAULT_HUB, REPORT_SIZE, SEARCH_KEY
 from fareflow.sinks import store
@@ -34,7 +33,7 @@ def _run(query: StreamingQuery, until_done: bool) -> StreamingQuery:
 
 def _stream_facts(pages: DataFrame) -> DataFrame:
     """The facts of each page as pages stream in, parsed by the whole cluster even if they land in one file."""
-    spread_out = pages.repartition(pages.sparkSession.sparkContext.defaultParallelism)
+    spread_out = pages.repartition(pages.sparkSession.sparkContext.defaultParallelism, "page_id")
     return P.page_facts(pages, P.parse_pages(spread_out, with_items=False, spread_out=True))
 
 
@@ -65,21 +64,20 @@ def stream_latest_page_per_search(pages: DataFrame, target: StreamTarget, trigge
                                   until_done: bool = True) -> StreamingQuery:
     """Upsert, per search, the page that counts as pages stream in.
 
-    The state store keeps the latest results/no-results page per search
-    (``max`` of fetch time and page id), so arrival order does not matter;
-    each batch upserts the searches it changed into the table.
+    The table itself is all that is kept between batches: each batch merges its
+    searches with the stored ones, and the latest page (by fetch time, then page
+    id) stays.  So arrival order does not matter, and a repeated batch changes nothing.
     """
-    facts = _stream_facts(pages).filter(F.col("status").isin(P.GOOD_STATUSES))
-    best = facts.groupBy(*SEARCH_KEY).agg(F.max(_latest()).alias("_l")).select(
-        *SEARCH_KEY, "_l.page_id", "_l.status", "_l.fetched_at"
-    )
+
+    def newer(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        return collection.latest_page_per_search(stored.unionByName(incoming))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.write_keyed(batch, target.output)
+        store.write_keyed(collection.latest_page_per_search(batch), target.output, combine=newer)
 
     query = (
-        best.writeStream.outputMode("update")
-        .foreachBatch(write)
+        _stream_facts(pages)
+        .writeStream.foreachBatch(write)
         .option("checkpointLocation", target.checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()

@@ -1,5 +1,6 @@
-"""The report kept by a stream equals that of a batch run, whatever the order in which offers arrive."""
+"""What a stream keeps equals the result of a batch run, whatever the order in which rows arrive."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -26,3 +27,17 @@ def test_streamed_report_equals_the_batch_report(spark, tmp_path, scale, best_fi
         seen = parts.where(F.col("part") <= part).drop("part")
         assert spark_rows(jobs.read_current_report(spark, target)) == spark_rows(ranking.report(ranking.recommend(seen)))
     parts.unpersist()
+
+
+def test_the_latest_page_needs_nothing_but_its_table(spark, tmp_path):
+    # Made-up pages: a newer one lands first, the late one and a copy after it.
+    schema = "page_id long, departure_city string, arrival_city string, flight_date date, fetch_date date, fetched_at timestamp_ntz, html string"
+    day, html = dt.date(2026, 3, 1), '<div class="no-result"></div>'
+    for page_id, hour in ((2, 9), (1, 8), (2, 9)):
+        row = (page_id, "A", "B", day, day, dt.datetime(2026, 3, 1, hour), html)
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+    pages = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/landing")
+    target = jobs.StreamTarget(f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    jobs.stream_latest_page_per_search(pages, target)
+    assert [(r.page_id, r.status) for r in spark.read.parquet(target.output).collect()] == [(2, "no_results")]
+    assert not (tmp_path / "checkpoint" / "state").exists()
