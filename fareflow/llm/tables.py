@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fareflow.operators.sizing import with_small_batches
 from fareflow.session import work_dir
 from fareflow.sinks.fs import remove_own
 
@@ -43,18 +44,6 @@ def written(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_small_batches(docs: DataFrame, rows: int = 1_000) -> DataFrame:
-    """``docs``, for a Python stage that reads whole texts.
-
-    Python gets at most ``rows`` rows at a time from now on in this session: by
-    default it is 10,000, too many when texts are long.  A smaller setting stays.
-    """
-    conf, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(conf.get(name)) <= rows:
-        conf.set(name, str(rows))
-    return docs
-
-
 def boxed(docs: DataFrame, *columns: str) -> DataFrame:
     """``columns`` of ``docs``, and all of them as the struct ``row``, so that no name can clash with a stage's own."""
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *columns)

@@ -82,7 +82,7 @@ def collect(
     pages arriving over time) or ``all``.  ``order_by`` says which ``n`` offers
     a search saves: the first of its page, or the cheapest.
     """
-    pages = spread(pages)
+    pages = spread(pages, "page_id")
     todo = pending_pages(spark, pages, target) if mode == "pending" else pages
     staging = work_dir(spark, "parsed-pages")
     P.parse_pages(todo, spread_out=True).write.parquet(staging)

@@ -198,7 +198,7 @@ def load_tree(files: DataFrame, root: str = DEFAULT_SNAPSHOT_ROOT) -> DataFrame:
     stops the scan, and no readable file gives an empty table with the schema.
     """
     scanned = scan_tree(files.select("path", "content"), root).select("path", "folder_date", "fetch_folder", "content")
-    return spread(scanned).mapInPandas(_loaded_batches, LOADED_SCHEMA)
+    return spread(scanned, "path").mapInPandas(_loaded_batches, LOADED_SCHEMA)
 
 
 def files_and_records(files: DataFrame, root: str = DEFAULT_SNAPSHOT_ROOT) -> DataFrame:
@@ -208,19 +208,19 @@ def files_and_records(files: DataFrame, root: str = DEFAULT_SNAPSHOT_ROOT) -> Da
     """
     scanned = scan_tree(files.select("path", "content"), root).select("path", "content")
     schema = T.StructType([*LOADED_SCHEMA.fields, T.StructField("audit", T.StringType())])
-    return spread(scanned).mapInPandas(_files_and_records, schema)
+    return spread(scanned, "path").mapInPandas(_files_and_records, schema)
 
 
 def audit_tree(files: DataFrame, root: str = DEFAULT_SNAPSHOT_ROOT) -> DataFrame:
     """One audit row per in-scope file: ``ok`` with rows, ``empty`` header only, or ``error``."""
     scanned = scan_tree(files.select("path", "content"), root).select("path", "content")
-    return spread(scanned).mapInPandas(_audit_batches, FILE_AUDIT_SCHEMA)
+    return spread(scanned, "path").mapInPandas(_audit_batches, FILE_AUDIT_SCHEMA)
 
 
 def decode_report(files: DataFrame, root: str = DEFAULT_SNAPSHOT_ROOT) -> DataFrame:
     """Per in-scope file: which encoding decoded it, BOM presence and decoded length."""
     scanned = scan_tree(files.select("path", "content"), root).select("path", "content")
-    return spread(scanned).mapInPandas(_encoding_batches, ENCODING_SCHEMA)
+    return spread(scanned, "path").mapInPandas(_encoding_batches, ENCODING_SCHEMA)
 
 
 def folder_as_date(name) -> F.Column:
