@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.functions import strip_ws
+from fareflow.operators.sizing import broadcast_if_small
 
 
 def repair_transit_city(offers: DataFrame, cities: DataFrame) -> DataFrame:
@@ -13,6 +14,8 @@ def repair_transit_city(offers: DataFrame, cities: DataFrame) -> DataFrame:
 
     Each distinct text is looked up once, by an equijoin of its beginnings
     with the names.  Texts that begin with no known city stay as they are.
+    The texts found are few beside the offers and sent to them: most offers have
+    one of a few texts or none, and a shuffle would bring all of these to one task.
     """
     names = cities.where("city != ''").select("city").distinct()
     longest = names.agg(F.max(F.length("city"))).first()[0] or 0
@@ -26,4 +29,4 @@ def repair_transit_city(offers: DataFrame, cities: DataFrame) -> DataFrame:
         .agg(F.max_by("city", F.length("city")).alias("_city"))
     )
     repaired = F.coalesce("_city", "transit_city").alias("transit_city")
-    return offers.join(found, "transit_city", "left").select(*[repaired if c == "transit_city" else c for c in offers.columns])
+    return offers.join(broadcast_if_small(found), "transit_city", "left").select(*[repaired if c == "transit_city" else c for c in offers.columns])

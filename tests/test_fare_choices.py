@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fareflow.operators import bargains, forecast, trips
+from fareflow.operators import bargains, forecast, places, trips
 from fareflow.plans import import_tree
 from fareflow.schema import OFFER_SCHEMA, SNAPSHOT_HEADERS
 from fareflow.sinks import store
@@ -152,3 +152,20 @@ def test_import_of_the_stored_tree_keeps_every_record(spark, tmp_path):
     stored = store.read_store(spark, target, schema=import_tree.IMPORTED_SCHEMA).count()
     rejected = store.read_store(spark, quarantine, schema=import_tree.REJECTED_SCHEMA).count()
     assert stored + rejected == import_tree.tree.load_tree(files).count()
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+
+def test_offers_are_not_shuffled_by_their_transit_text(spark):
+    name, before = "spark.sql.autoBroadcastJoinThreshold", spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    offers = table(spark, offer(1, transit_city="香港停留"), offer(2), offer(3, transit_city="直飞")).select("offer_id", "transit_city")
+    spark.conf.set(name, "-1")
+    try:
+        repaired = places.repair_transit_city(offers, spark.createDataFrame([("香港",), ("上海",)], "city string"))
+        assert "BroadcastHashJoin [transit_city" in plan_of(repaired)
+        assert {tuple(r) for r in repaired.collect()} == {(1, "香港"), (2, None), (3, "直飞")}
+    finally:
+        spark.conf.set(name, before)
