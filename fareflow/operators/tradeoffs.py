@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.functions import depart_clock
@@ -33,56 +34,51 @@ def minutes_outside(clock: Column, start_hour: int = WINDOW_START_HOUR, end_hour
     return F.when((hour <= 23) & (minute <= 59), off)
 
 
-def _unbeaten(points: pd.DataFrame) -> pd.DataFrame:
-    """Points of one trip that no point with fewer minutes off matches in price and duration.
+def _unbeaten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The points that no earlier point of their trip matches in price and duration.
 
-    The minutes off rise from one level to the next.  ``longest`` and
-    ``lowest`` describe all earlier levels: longer durations with lower prices.
+    The points of a trip come together, those with fewer minutes off first and
+    shorter ones before longer ones, so only an earlier point can beat one.
+    ``longest`` and ``lowest`` describe the earlier points: longer durations with lower prices.
     """
-    longest, lowest, keep = [], [], []
-    for _, level in points.sort_values(["minutes_off", "duration_min"]).groupby("minutes_off"):
-        fresh = []
-        for row, duration, price in zip(level.index, level["duration_min"], level["price"]):
-            i = bisect_right(longest, duration)
-            if i == 0 or lowest[i - 1] > price:
-                fresh.append((duration, price))
-                keep.append(row)
-        for duration, price in fresh:
+    trip, longest, lowest = None, [], []
+    for batch in batches:
+        keep = []
+        for *key, duration, price in zip(*(batch[name].to_pylist() for name in [*TRIP_KEY, "duration_min", "price"])):
+            if key != trip:
+                trip, longest, lowest = key, [], []
             lo = hi = bisect_right(longest, duration)
-            if lo and lowest[lo - 1] <= price:
-                continue
-            while lo and longest[lo - 1] == duration:
-                lo -= 1
-            while hi < len(longest) and lowest[hi] >= price:
-                hi += 1
-            longest[lo:hi], lowest[lo:hi] = [duration], [price]
-    return points.loc[keep]
+            unbeaten = lo == 0 or lowest[lo - 1] > price
+            keep.append(unbeaten)
+            if unbeaten:
+                if lo and longest[lo - 1] == duration:
+                    lo -= 1
+                while hi < len(longest) and lowest[hi] >= price:
+                    hi += 1
+                longest[lo:hi], lowest[lo:hi] = [duration], [price]
+        yield batch.filter(pa.array(keep, pa.bool_()))
 
 
 def best_tradeoffs(offers: DataFrame) -> DataFrame:
     """Per route and flight date the offers that none beats on price, duration and departure time together.
 
     Of all offers that take equally long and leave equally close to the preferred window only the
-    cheapest price matters, so Spark first reduces each trip to one price for each pair of these, and then
-    to those that get cheaper as they take longer.  What is left of a trip is bounded by the minutes of a day
-    and the durations that occur, however many offers it has.  Equal offers all stay.
+    cheapest price matters, so Spark first reduces each trip to one price for each pair of these.  What is left of
+    a trip is bounded by the minutes of a day and the durations that occur, however many offers it has.
+    Replayed copies change no price, so they are only removed from the offers that are left.  Equal offers all stay.
     """
     rated = (
-        dedup_replayed(offers)
-        .where(F.col("price") > 0)
-        .select(
-            "offer_id",
-            *TRIP_KEY,
-            "price",
-            duration_minutes(F.col("duration")).alias("duration_min"),
-            minutes_outside(depart_clock(F.col("departure_time"))).alias("minutes_off"),
+        offers.where(F.col("price") > 0)
+        .withColumns(
+            {
+                "duration_min": duration_minutes(F.col("duration")),
+                "minutes_off": minutes_outside(depart_clock(F.col("departure_time"))),
+            }
         )
         .dropna(subset=["duration_min", "minutes_off"])
     )
-    points = rated.groupBy(*TRIP_KEY, "duration_min", "minutes_off").agg(F.min("price").alias("price"))
-    shorter = Window.partitionBy(*TRIP_KEY, "minutes_off").orderBy("duration_min").rowsBetween(Window.unboundedPreceding, -1)
-    points = points.withColumn("cheapest", F.min("price").over(shorter)).where("cheapest IS NULL OR price < cheapest")
     columns = [*TRIP_KEY, *MEASURES]
-    points = points.select(*columns)
-    best = points.groupBy(*TRIP_KEY).applyInPandas(_unbeaten, points.schema)
-    return rated.join(best, columns, "left_semi").select("offer_id", *columns)
+    points = rated.groupBy(*TRIP_KEY, "duration_min", "minutes_off").agg(F.min("price").alias("price")).select(*columns)
+    in_order = points.repartition(*TRIP_KEY).sortWithinPartitions(*TRIP_KEY, "minutes_off", "duration_min")
+    best = in_order.mapInArrow(_unbeaten, points.schema)
+    return dedup_replayed(rated.join(best, columns, "left_semi")).select("offer_id", *columns)

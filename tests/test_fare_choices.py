@@ -5,11 +5,13 @@ All offers and files here are made up for the tests.
 
 import datetime as dt
 import os
+import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fareflow.operators import bargains, forecast, places, trips
+from fareflow.operators import bargains, forecast, places, tradeoffs, trips
 from fareflow.plans import import_tree
 from fareflow.schema import OFFER_SCHEMA, SNAPSHOT_HEADERS
 from fareflow.sinks import store
@@ -169,3 +171,15 @@ def test_offers_are_not_shuffled_by_their_transit_text(spark):
         assert {tuple(r) for r in repaired.collect()} == {(1, "香港"), (2, None), (3, "直飞")}
     finally:
         spark.conf.set(name, before)
+
+
+def test_unbeaten_points_of_trips_that_span_batches():
+    chance, rows = random.Random(5), []
+    for trip in range(20):
+        points = {(chance.randrange(6), chance.randrange(8)): chance.randrange(9) for _ in range(30)}
+        rows += [("甲", f"乙{trip:02}", DAY, price, duration, off) for (off, duration), price in sorted(points.items())]
+    names = [*tradeoffs.TRIP_KEY, *tradeoffs.MEASURES]
+    batches = pa.table(dict(zip(names, zip(*rows)))).to_batches(max_chunksize=7)
+    got = [tuple(row[n] for n in names) for batch in tradeoffs._unbeaten(iter(batches)) for row in batch.to_pylist()]
+    want = [r for r in rows if not any(q != r and q[:3] == r[:3] and all(a <= b for a, b in zip(q[3:], r[3:])) for q in rows)]
+    assert got == want
