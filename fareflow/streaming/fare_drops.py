@@ -2,57 +2,69 @@
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fareflow.schema import ROUTE_KEY
+from fareflow.sinks.fs import last_committed_batch
 from fareflow.streaming.jobs import StreamTarget, _run
 
 TRIP_KEY = [*ROUTE_KEY, "flight_date"]
-FETCH = "departure_city string, arrival_city string, flight_date date, fetched string, fare long, previous_fare long, previous string"
-STATE = "fetched string, fare long, previous_fare long, previous string"
-#: How late offers may arrive after newer ones before a flown trip is forgotten.
-LATENESS = "1 day"
+FETCH = (
+    "departure_city string, arrival_city string, flight_date date, "
+    "fetched timestamp_ntz, fare long, previous_fare long, previous timestamp_ntz"
+)
+#: Days after its flight date until a trip is forgotten: one for the flight, the others for offers that arrive late.
+DAYS_KEPT = 3
+
+
+def _not_flown(fetches: DataFrame, newest: DataFrame) -> DataFrame:
+    """``fetches`` without those of trips that were over when the ``newest`` fetch (one row) was made."""
+    over = F.date_add("flight_date", DAYS_KEPT).cast("timestamp_ntz") <= F.col("_newest")
+    return fetches.crossJoin(F.broadcast(newest)).where(F.col("_newest").isNull() | ~over).drop("_newest")
 
 
-def _compare(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The fetches of one trip in this batch, each with the fare of the fetch before it.
+def _newest(fetches: DataFrame) -> DataFrame:
+    return fetches.agg(F.max("fetched").alias("_newest"))
 
-    The state is the trip's last fetch, whose offers may go on in the next batch.
-    Times are texts, which sort like the times and don't depend on a time zone.
+
+def compare_fetches(offers: DataFrame, last: DataFrame) -> DataFrame:
+    """The fetches that ``offers`` bring, each with its fare and that of the fetch before it.
+
+    ``last`` has the last fetch of each trip so far.  It goes on if ``offers``
+    has more of it; copies of earlier fetches are left out.
     """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    fares: dict[str, int] = {}
-    for batch in batches:
-        for fetched, price in zip(batch["fetched"], batch["price"]):
-            fares[fetched] = min(int(price), fares.get(fetched, int(price)))
-    current, fare, previous_fare, previous = state.get if state.exists else (None, None, None, None)
-    rows = []
-    for fetched, lowest in sorted(fares.items()):
-        if fetched == current:
-            fare = min(fare, lowest)
-        elif current is None or fetched > current:
-            current, fare, previous_fare, previous = fetched, lowest, fare, current
-        else:  # a copy of an earlier fetch
-            continue
-        rows.append((*key, current, fare, previous_fare, previous))
-    flown = dt.datetime.combine(key[2] + dt.timedelta(days=2), dt.time(), dt.timezone.utc).timestamp() * 1000
-    if flown > state.getCurrentWatermarkMs():
-        state.update((current, fare, previous_fare, previous))
-        state.setTimeoutTimestamp(int(flown))
-    elif state.exists:
-        state.remove()
-    yield pd.DataFrame(rows, columns=[*TRIP_KEY, "fetched", "fare", "previous_fare", "previous"]).astype(
-        {"fare": "Int64", "previous_fare": "Int64"}
+    known = offers.where((F.col("price") > 0) & (F.to_date("data_get_time") <= F.col("flight_date"))).select(
+        *TRIP_KEY, F.col("data_get_time").cast("timestamp_ntz").alias("fetched"), F.col("price").cast("long").alias("fare")
+    )
+    new = _not_flown(known.groupBy(*TRIP_KEY, "fetched").agg(F.min("fare").alias("fare")), _newest(last))
+    both = new.withColumn("is_new", F.lit(True)).unionByName(last.withColumn("is_last", F.lit(True)), allowMissingColumns=True)
+    fetches = both.groupBy(*TRIP_KEY, "fetched").agg(
+        *[F.min("fare").alias("fare"), *[F.max(c).alias(c) for c in ("previous_fare", "previous", "is_new", "is_last")]]
     )
+    trip = Window.partitionBy(*TRIP_KEY)
+    in_time = trip.orderBy("fetched")
+    compared = fetches.select(
+        *TRIP_KEY,
+        "fetched",
+        "fare",
+        F.when(F.col("is_last"), F.col("previous_fare")).otherwise(F.lag("fare").over(in_time)).alias("previous_fare"),
+        F.when(F.col("is_last"), F.col("previous")).otherwise(F.lag("fetched").over(in_time)).alias("previous"),
+        "is_new",
+        F.max(F.when(F.col("is_last"), F.col("fetched"))).over(trip).alias("_last"),
+    )
+    current = F.col("_last").isNull() | (F.col("fetched") >= F.col("_last"))
+    return compared.where(F.col("is_new") & current).drop("is_new", "_last")
+
+
+def last_fetches(fetches: DataFrame) -> DataFrame:
+    """The last fetch of each trip that is not over yet."""
+    values = ["fetched", "fare", "previous_fare", "previous"]
+    # Of a fetch that went on, the later row has the lower fare or the same.
+    newest_first = F.struct("fetched", (-F.col("fare")).alias("_cheaper"), *values[1:])
+    last = fetches.groupBy(*TRIP_KEY).agg(F.max(newest_first).alias("_l")).select(*TRIP_KEY, *[f"_l.{v}" for v in values])
+    return _not_flown(last, _newest(fetches))
 
 
 def stream_fare_drops(
@@ -60,26 +72,22 @@ def stream_fare_drops(
 ) -> StreamingQuery:
     """Compare every fetch of a trip with the one before it, as offers stream in by their fetch time.
 
-    Each batch writes the fetches it changed to a folder of its own, with
-    overwrite, so a repeated batch replaces its output.  A trip's state is one
-    row, and it is dropped once the flight date has passed.
+    Each batch writes the fetches it changed, and then the last fetch of each
+    trip for the next batch, to folders of its own, with overwrite.  So a repeated
+    batch replaces its output.  A trip is forgotten once its flight date has passed.
     """
-    known = offers.where((F.col("price") > 0) & (F.to_date("data_get_time") <= F.col("flight_date")))
-    timed = known.select(
-        *TRIP_KEY, "price", F.col("data_get_time").cast("string").alias("fetched"), F.col("data_get_time").cast("timestamp").alias("at")
-    )
-    fetches = (
-        timed.withWatermark("at", LATENESS)
-        .groupBy(*TRIP_KEY)
-        .applyInPandasWithState(_compare, FETCH, STATE, "update", GroupStateTimeout.EventTimeTimeout)
-    )
+    spark, output = offers.sparkSession, target.output.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target.output.rstrip('/')}/batch={batch_id}")
+        before = last_committed_batch(spark, f"{output}/last", below=batch_id)
+        read = spark.read.schema(FETCH)
+        last = spark.createDataFrame([], FETCH) if before is None else read.parquet(f"{output}/last/batch={before}")
+        fetches = f"{output}/fetches/batch={batch_id}"
+        compare_fetches(batch, last).write.mode("overwrite").parquet(fetches)
+        last_fetches(last.unionByName(read.parquet(fetches))).write.mode("overwrite").parquet(f"{output}/last/batch={batch_id}")
 
     query = (
-        fetches.writeStream.outputMode("update")
-        .foreachBatch(write)
+        offers.writeStream.foreachBatch(write)
         .option("checkpointLocation", target.checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -89,13 +97,13 @@ def stream_fare_drops(
 
 def read_fare_drops(spark: SparkSession, target: StreamTarget) -> DataFrame:
     """The fetches that found a lower fare than the one before, as of the last batch."""
-    fetches = spark.read.schema(f"{FETCH}, batch long").parquet(target.output)
+    fetches = spark.read.schema(f"{FETCH}, batch long").parquet(f"{target.output.rstrip('/')}/fetches")
     # A fetch that arrived in parts counts as its last batch left it.
     last = fetches.groupBy(*TRIP_KEY, "fetched").agg(F.max(F.struct("batch", "fare", "previous_fare", "previous")).alias("now"))
     return last.where("now.fare < now.previous_fare").select(
         *TRIP_KEY,
-        F.col("fetched").cast("timestamp_ntz").alias("data_get_time"),
+        F.col("fetched").alias("data_get_time"),
         "now.fare",
         "now.previous_fare",
-        F.col("now.previous").cast("timestamp_ntz").alias("previous_get_time"),
+        F.col("now.previous").alias("previous_get_time"),
     )

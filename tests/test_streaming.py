@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fareflow.operators import ranking
 from fareflow.sources.tables import read_table
-from fareflow.streaming import jobs
+from fareflow.streaming import fare_drops, jobs
 from tests.compare import spark_rows
 from tests.conftest import data_dir
 
@@ -41,3 +41,24 @@ def test_the_latest_page_needs_nothing_but_its_table(spark, tmp_path):
     jobs.stream_latest_page_per_search(pages, target)
     assert [(r.page_id, r.status) for r in spark.read.parquet(target.output).collect()] == [(2, "no_results")]
     assert not (tmp_path / "checkpoint" / "state").exists()
+
+
+def test_fare_drops_keep_only_the_last_fetch_of_trips_to_come(spark, tmp_path):
+    # Made-up offers: a fetch that lands in two parts, a copy of an old one, and a trip that is over in the end.
+    schema = "departure_city string, arrival_city string, flight_date date, data_get_time timestamp_ntz, price long"
+    soon, late = dt.date(2026, 3, 3), dt.date(2026, 4, 1)
+    landings = [
+        [("A", "B", soon, 1, 100), ("A", "B", late, 1, 100)],
+        [("A", "B", soon, 2, 95), ("A", "B", late, 2, 120)],
+        [("A", "B", late, 2, 80), ("A", "B", late, 1, 100), ("A", "B", late, 12, 70)],
+    ]
+    target = jobs.StreamTarget(f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    for rows in landings:
+        rows = [(*trip, dt.datetime(2026, 3, day), price) for *trip, day, price in rows]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+        fare_drops.stream_fare_drops(spark.readStream.schema(schema).parquet(f"{tmp_path}/landing"), target)
+    drops = {(r.flight_date, r.data_get_time.day, r.fare, r.previous_fare) for r in fare_drops.read_fare_drops(spark, target).collect()}
+    assert drops == {(soon, 2, 95, 100), (late, 2, 80, 100), (late, 12, 70, 80)}
+    assert not (tmp_path / "checkpoint" / "state").exists()
+    last = spark.read.parquet(f"{target.output}/last/batch=2").collect()
+    assert [(r.flight_date, r.fetched.day, r.fare) for r in last] == [(late, 12, 70)]
