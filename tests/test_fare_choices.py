@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fareflow.operators import bargains, forecast, places, tradeoffs, trips
+from fareflow.operators import bargains, dedup, forecast, places, tradeoffs, trips
 from fareflow.plans import import_tree
 from fareflow.schema import OFFER_SCHEMA, SNAPSHOT_HEADERS
 from fareflow.sinks import store
@@ -160,6 +160,12 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_replays_are_grouped_after_the_shuffle_only(spark):
+    offers = table(spark, offer(1), offer(2, item_pos=1), offer(3, price=90))
+    assert sorted(r.offer_id for r in dedup.dedup_replayed(offers).collect()) == [1, 3]
+    above, _, below = plan_of(dedup.dedup_replayed(offers)).partition("Exchange")
+    assert "Aggregate" in above and "Aggregate" not in below
+
 
 def test_offers_are_not_shuffled_by_their_transit_text(spark):
     name, before = "spark.sql.autoBroadcastJoinThreshold", spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
