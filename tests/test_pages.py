@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from fareflow.operators import collection
 from fareflow.plans import page_queries
 from fareflow.sources import pages as P
+from fareflow.sources import html_dom
 from fareflow.sources.html_dom import Document, Selector
 from tests.conftest import data_dir
 
@@ -219,3 +220,19 @@ def test_plain_and_unusual_tags_are_read_alike(html, texts):
     doc = Document(html)
     doc.index()
     assert [doc.text(node) for node in doc.select(Selector(".a"))] == texts
+
+
+def test_nested_blocks_are_not_searched_for_open_paragraphs(monkeypatch):
+    searches = []
+    search = html_dom._Builder._find_open
+    monkeypatch.setattr(html_dom._Builder, "_find_open", lambda *args: searches.append(1) or search(*args))
+    status, *_ = P.parse_page("<p>x</p>" + "<div>" * 500 + '<p><div class="flight-list">', P.PageRules())
+    assert status == "results"
+    assert len(searches) < 10
+
+
+def test_a_paragraph_outside_a_button_ends_at_the_next_block_behind_it():
+    """Made-up fragment: the button keeps the inner paragraph apart from the outer one."""
+    doc = Document('<p class="a">1<button><p>2</p></button>3<div>4</div>')
+    doc.index()
+    assert [doc.text(node) for node in doc.select(Selector(".a"))] == ["1\n2\n3"]
