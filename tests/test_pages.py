@@ -5,6 +5,7 @@ the last tests check the bookkeeping queries against plain pandas over the
 stored ``search_pages`` table.
 """
 
+import gc
 import datetime as dt
 import os
 
@@ -236,3 +237,14 @@ def test_a_paragraph_outside_a_button_ends_at_the_next_block_behind_it():
     doc = Document('<p class="a">1<button><p>2</p></button>3<div>4</div>')
     doc.index()
     assert [doc.text(node) for node in doc.select(Selector(".a"))] == ["1\n2\n3"]
+
+
+def test_a_page_is_freed_as_soon_as_it_is_read():
+    html = '<div class="flight-list"><div class="modal">x</div><div class="flight-item"><span class="price">1</span></div></div>'
+    gc.collect()
+    gc.disable()
+    try:
+        P.parse_page(html, P.PageRules())
+        assert not [e for e in gc.get_objects() if isinstance(e, html_dom.Element)]
+    finally:
+        gc.enable()
